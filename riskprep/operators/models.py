@@ -54,31 +54,48 @@ def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500
     """Full-batch gradient descent for logistic regression without intercept:
     eta_t = step / sqrt(t), w <- w (1 - eta_t l2) - eta_t * mean gradient.
     From step 2 on, stop when |w_t - w_(t-1)| < tol * max(|w_t|, 1).
-    Each step is one aggregate over the persisted rows, with the current
-    weights as literals in a flat arithmetic expression (generated code,
-    no Python per row). Returns (weights, steps)."""
+
+    Each step is one pass over the persisted rows: every partition sums its
+    gradient in NumPy over Arrow batches and returns d + 1 numbers, which
+    the driver adds up (the pattern of a tree aggregate). The weights travel
+    in the task closure, so the physical plan, and its generated code, stay
+    the same from step to step. Returns (weights, steps)."""
+    import numpy as np
+    import pandas as pd
+
     features = list(features)
     d = len(features)
-    data = df.select(*[checked(c).alias(f"x{i}") for i, c in enumerate(features)], q(label).cast("double").alias("y"))
+    data = df.select(F.array(*[checked(c) for c in features]).alias("x"), q(label).cast("double").alias("y"))
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        w = [0.0] * d
+        w = np.zeros(d)
         steps = 0
         for t in range(1, iterations + 1):
-            z = F.lit(0.0)
-            for i in range(d):
-                z = z + F.col(f"x{i}") * F.lit(w[i])
-            err = sigmoid(z) - F.col("y")
-            g = data.agg(*[F.avg(err * F.col(f"x{i}")).alias(f"g{i}") for i in range(d)]).collect()[0]
+            current = w.copy()
+
+            def part(it, current=current):
+                g = np.zeros(d)
+                n = 0
+                for pdf in it:
+                    if len(pdf):
+                        x = np.stack(pdf["x"].to_numpy())
+                        p = 0.5 * (1.0 + np.tanh(0.5 * (x @ current)))
+                        g += x.T @ (p - pdf["y"].to_numpy())
+                        n += len(pdf)
+                yield pd.DataFrame({"g": [g.tolist()], "n": [n]})
+
+            rows = data.mapInPandas(part, "g array<double>, n long").collect()
+            n = sum(r["n"] for r in rows)
+            grad = np.sum([np.array(r["g"]) for r in rows], axis=0) / max(n, 1)
             eta = step / math.sqrt(t)
-            new = [w[i] * (1.0 - eta * l2) - eta * (g[f"g{i}"] or 0.0) for i in range(d)]
-            diff = math.sqrt(sum((a - b) ** 2 for a, b in zip(new, w)))
-            norm = math.sqrt(sum(a * a for a in new))
+            new = w * (1.0 - eta * l2) - eta * grad
+            diff = float(np.linalg.norm(new - w))
+            norm = float(np.linalg.norm(new))
             w = new
             steps = t
             if t >= 2 and diff < tol * max(norm, 1.0):
                 break
-        return w, steps
+        return [float(v) for v in w], steps
     finally:
         data.unpersist()
 
