@@ -19,17 +19,26 @@ def _groups(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by or [])
 
 
+def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], bool]:
+    """The frame with at least one grouping column (a constant one when
+    ``by`` is empty), so range statistics join back on a key."""
+    by = _groups(by)
+    if by:
+        return df, by, False
+    return df.withColumn("__all", F.lit(0)), ["__all"], True
+
+
 def exclusive_running_sums(df: DataFrame, by, order: str, values, descending: bool = False,
                            buckets: int = 4096) -> DataFrame:
     """Add ``before_<v>``: the sum of ``v`` over rows of the same group whose
     ``order`` value comes strictly earlier. ``order`` must be unique within
     a group (aggregate to distinct values first)."""
-    by = _groups(by)
+    df, by, constant = _grouped(df, by)
     values = list(values)
     o = -F.col(order) if descending else F.col(order)
     work = df.withColumn("__o", o.cast("double"))
     rng = work.groupBy(*by).agg(F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
-    work = work.join(rng, by) if by else work.join(rng.hint("broadcast"), how="inner")
+    work = work.join(rng, by)
     width = F.col("__hi") - F.col("__lo")
     bucket = F.when(width > 0, F.least(F.floor((F.col("__o") - F.col("__lo")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
     work = work.withColumn("__b", bucket.cast("int")).drop("__lo", "__hi")
@@ -40,7 +49,8 @@ def exclusive_running_sums(df: DataFrame, by, order: str, values, descending: bo
     wi = Window.partitionBy(*by, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, -1)
     for v in values:
         work = work.withColumn(f"before_{v}", F.col(f"__off_{v}") + F.coalesce(F.sum(v).over(wi), F.lit(0)))
-    return work.drop("__o", "__b", *[f"__off_{v}" for v in values])
+    work = work.drop("__o", "__b", *[f"__off_{v}" for v in values])
+    return work.drop("__all") if constant else work
 
 
 def _score_counts(df: DataFrame, by, label: str, score: str) -> DataFrame:
@@ -92,9 +102,9 @@ def binned_roc_auc(df: DataFrame, label: str = "label", score: str = "score", by
     between each group's lowest and highest score; scores sharing a bin tie.
     Cheaper than the exact area: the window runs over at most ``bins`` rows
     per group."""
-    by = _groups(by)
+    df, by, constant = _grouped(df, by)
     rng = df.groupBy(*by).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    work = df.join(rng, by) if by else df.join(rng.hint("broadcast"), how="inner")
+    work = df.join(rng, by)
     width = F.col("__hi") - F.col("__lo")
     b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("__lo")) / width * bins), F.lit(bins - 1))).otherwise(F.lit(0))
     counts = _score_counts(work.withColumn("__bin", b.cast("int")), by, label, "__bin")
@@ -105,7 +115,7 @@ def binned_roc_auc(df: DataFrame, label: str = "label", score: str = "score", by
         F.sum(F.col("pos") * (F.col("before_neg") + F.col("neg") * 0.5)).alias("u"),
     )
     area = F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("u") / (F.col("p").cast("double") * F.col("n")))
-    return part.select(*by, area.alias("area_under_roc"))
+    return part.select(*[b for b in by if not constant], area.alias("area_under_roc"))
 
 
 def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction", by=None) -> DataFrame:
@@ -126,10 +136,12 @@ def _binary_counts(df: DataFrame, label: str, prediction: str, by) -> DataFrame:
     def cnt(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
 
-    y, p = F.col(label), F.col(prediction)
+    y = F.col(label)
+    # A row without a prediction is not predicted positive.
+    hit = F.coalesce(F.col(prediction) == 1, F.lit(False))
     return df.groupBy(*by).agg(
-        cnt((y == 1) & (p == 1)).alias("tp"), cnt((y != 1) & (p == 1)).alias("fp"),
-        cnt((y == 1) & (p != 1)).alias("fn"), cnt((y != 1) & (p != 1)).alias("tn"),
+        cnt((y == 1) & hit).alias("tp"), cnt((y != 1) & hit).alias("fp"),
+        cnt((y == 1) & ~hit).alias("fn"), cnt((y != 1) & ~hit).alias("tn"),
     )
 
 
@@ -165,8 +177,10 @@ def class_metrics(df: DataFrame, label: str = "label", prediction: str = "predic
 
     aggs = []
     for k in classes:
-        aggs += [cnt((y == k) & (p == k)).alias(f"tp{k}"), cnt((y != k) & (p == k)).alias(f"fp{k}"),
-                 cnt((y == k) & (p != k)).alias(f"fn{k}"), cnt((y != k) & (p != k)).alias(f"tn{k}")]
+        # A row without a prediction is not predicted as any class.
+        hit = F.coalesce(p == k, F.lit(False))
+        aggs += [cnt((y == k) & hit).alias(f"tp{k}"), cnt((y != k) & hit).alias(f"fp{k}"),
+                 cnt((y == k) & ~hit).alias(f"fn{k}"), cnt((y != k) & ~hit).alias(f"tn{k}")]
     c = df.groupBy(*by).agg(*aggs)
 
     def ratio(a, b):

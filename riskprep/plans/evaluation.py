@@ -97,9 +97,12 @@ def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_prediction_pairs(spark: SparkSession, data_dir: str, model: str = "rf_100") -> DataFrame:
     """Writes '(prediction,label)' text lines for one model's scored rows to
-    a fresh folder and returns the lines read back."""
+    a fresh folder and returns the lines read back. A row whose stored
+    prediction is missing takes it from its score (1 when above 0.5), so
+    every line is a pair of numbers."""
     s = labelled_scores(spark, data_dir).where(F.col("model") == model)
-    lines = s.select(F.format_string("(%s,%s)", F.col("predicted").cast("double").cast("string"),
+    pred = F.coalesce(F.col("predicted"), (F.col("score") > 0.5).cast("int"))
+    lines = s.select(F.format_string("(%s,%s)", pred.cast("double").cast("string"),
                                      F.col("label").cast("double").cast("string")).alias("value"))
     path = new_output_dir(spark, "prediction-pairs")
     lines.write.text(path)
@@ -121,3 +124,101 @@ def write_predictions(spark: SparkSession, data_dir: str, model: str = "lr_base"
         new_output_dir(spark, "predictions"),
     )
     return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+# Reference SQL (DuckDB) stating what the evaluation jobs return.
+ACCURACY_BY_MODEL_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL}
+SELECT model, count(*)::BIGINT AS rows,
+       count(*) FILTER (WHERE predicted = label)::BIGINT AS correct,
+       (count(*) FILTER (WHERE predicted = label))::DOUBLE / count(*) AS accuracy
+FROM scored GROUP BY model"""
+
+CONFUSION_MATRIX_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL}
+SELECT model, label::INTEGER AS label, predicted, count(*)::BIGINT AS rows
+FROM scored GROUP BY model, label, predicted"""
+
+CORRECT_PREDICTIONS_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL}
+SELECT loan_id, model, score, predicted, label::INTEGER AS label FROM scored WHERE predicted = label"""
+
+ATTACH_LABELS_SQL = f"""WITH {L.VALID_LOANS_CTE_SQL}
+SELECT DISTINCT s.loan_id, s.model, CASE WHEN isnan(s.score) THEN NULL ELSE s.score END AS score,
+       s.predicted, v.label::INTEGER AS label
+FROM loan_scores s JOIN valid v ON s.loan_id = v.id"""
+
+# Every positive-negative pair compared directly: the definition of the area.
+ROC_AUC_BY_MODEL_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+counts AS (SELECT model, sum(label)::BIGINT AS positives, sum(1 - label)::BIGINT AS negatives FROM scored GROUP BY model),
+pairs AS (
+  SELECT p.model, sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS u
+  FROM scored p JOIN scored n ON p.model = n.model AND p.label = 1 AND n.label = 0
+  GROUP BY p.model)
+SELECT c.model, c.positives, c.negatives,
+       CASE WHEN c.positives > 0 AND c.negatives > 0 THEN coalesce(u, 0) / (c.positives::DOUBLE * c.negatives) END AS area_under_roc
+FROM counts c LEFT JOIN pairs USING (model)"""
+
+PR_AUC_BY_MODEL_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+g AS (SELECT model, score, sum(label) AS pos, sum(1 - label) AS neg FROM scored GROUP BY model, score),
+c AS (SELECT model, score, pos, neg,
+             sum(pos) OVER w AS tp, sum(neg) OVER w AS fp, sum(pos) OVER (PARTITION BY model) AS p_all
+      FROM g WINDOW w AS (PARTITION BY model ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+d AS (SELECT *, tp / (tp + fp) AS prec,
+             lag(tp) OVER (PARTITION BY model ORDER BY score DESC) AS tp0,
+             lag(fp) OVER (PARTITION BY model ORDER BY score DESC) AS fp0
+      FROM c)
+SELECT model, CASE WHEN max(p_all) > 0 THEN sum(pos / p_all * (prec + coalesce(tp0 / (tp0 + fp0), prec)) / 2) END AS area_under_pr
+FROM d GROUP BY model"""
+
+HARD_PREDICTION_AREAS_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+c AS (SELECT model,
+             count(*) FILTER (WHERE label = 1 AND predicted = 1)::DOUBLE AS tp,
+             count(*) FILTER (WHERE label <> 1 AND predicted = 1)::DOUBLE AS fp,
+             count(*) FILTER (WHERE label = 1 AND coalesce(predicted = 1, false) = false)::DOUBLE AS fn,
+             count(*) FILTER (WHERE label <> 1 AND coalesce(predicted = 1, false) = false)::DOUBLE AS tn
+      FROM scored GROUP BY model),
+r AS (SELECT model,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS r,
+             CASE WHEN fp + tn > 0 THEN fp / (fp + tn) ELSE 0 END AS fpr,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 1 END AS p,
+             (tp + fn) / (tp + fp + fn + tn) AS b
+      FROM c)
+SELECT model, (1 + r - fpr) / 2 AS area_under_roc,
+       r * p + (1 - r) * (p + b) / 2 AS area_under_pr,
+       r * p + (1 - r) * (p + b) / 2 + r * (1 - p) / 2 AS legacy_area_under_pr
+FROM r"""
+
+CLASS_METRICS_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+k AS (SELECT * FROM (VALUES (0), (1)) t(cls)),
+c AS (SELECT s.model, k.cls,
+             count(*) FILTER (WHERE s.label = k.cls AND s.predicted = k.cls)::DOUBLE AS tp,
+             count(*) FILTER (WHERE s.label <> k.cls AND s.predicted = k.cls)::DOUBLE AS fp,
+             count(*) FILTER (WHERE s.label = k.cls AND coalesce(s.predicted = k.cls, false) = false)::DOUBLE AS fn,
+             count(*) FILTER (WHERE s.label <> k.cls AND coalesce(s.predicted = k.cls, false) = false)::DOUBLE AS tn
+      FROM scored s, k GROUP BY s.model, k.cls),
+m AS (SELECT model, cls::VARCHAR AS class, (tp + fn)::BIGINT AS support,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END AS recall,
+             CASE WHEN fp + tn > 0 THEN fp / (fp + tn) ELSE 0 END AS false_positive_rate
+      FROM c),
+f AS (SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1 FROM m)
+SELECT model, class, support, precision, recall, f1, false_positive_rate FROM f
+UNION ALL
+SELECT model, 'weighted', sum(support)::BIGINT,
+       CASE WHEN sum(support) > 0 THEN sum(precision * support) / sum(support) ELSE 0 END,
+       CASE WHEN sum(support) > 0 THEN sum(recall * support) / sum(support) ELSE 0 END,
+       CASE WHEN sum(support) > 0 THEN sum(f1 * support) / sum(support) ELSE 0 END,
+       CASE WHEN sum(support) > 0 THEN sum(false_positive_rate * support) / sum(support) ELSE 0 END
+FROM f GROUP BY model"""
+
+WRITE_PREDICTION_PAIRS_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL}
+SELECT '(' || coalesce(predicted, (score > 0.5)::INTEGER)::DOUBLE::VARCHAR || ',' || label::DOUBLE::VARCHAR || ')' AS line
+FROM scored WHERE model = 'rf_100'"""
+
+EVALUATE_SCORES_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+acc AS ({ACCURACY_BY_MODEL_SQL}),
+roc AS ({ROC_AUC_BY_MODEL_SQL}),
+pr AS ({PR_AUC_BY_MODEL_SQL}),
+models AS (SELECT DISTINCT model FROM loan_scores),
+n AS (SELECT count(*) AS n_valid FROM valid)
+SELECT m.model, coalesce(acc.rows, 0)::BIGINT AS scored, (n.n_valid - coalesce(acc.rows, 0))::BIGINT AS unscored,
+       acc.accuracy, roc.area_under_roc, pr.area_under_pr
+FROM models m CROSS JOIN n LEFT JOIN acc USING (model) LEFT JOIN roc USING (model) LEFT JOIN pr USING (model)"""

@@ -262,3 +262,40 @@ def indicator_columns(prep: LoanPreparation) -> list[str]:
     from riskprep.operators.encode import dummy_name
 
     return [dummy_name(c, v) for c, vs in prep.categories.items() for v in vs]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names). The
+# common table expression ``valid`` holds (id, label) of every valid loan.
+NULL_TOKENS_SQL = "'', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None'"
+DECIMAL_RE_SQL = r"'[+-]?[0-9]+(\.[0-9]+)?'"
+BAD_STATUSES_SQL = ", ".join(f"'{s}'" for s in STATUS_LABELS if STATUS_LABELS[s] == 1)
+STANDARD_STATUSES_SQL = ", ".join(f"'{s}'" for s in STATUS_LABELS)
+
+
+def valid_loans_cte_sql(extra_columns=()) -> str:
+    """``valid AS (...)``: distinct valid loans with their label and the
+    extra columns (tokens and NaN as null)."""
+    extra = list(extra_columns)
+    cols = ", ".join(
+        [f"CASE WHEN {c} IN ({NULL_TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}" for c in RATE_COLUMNS]
+        + ["loan_status"] + extra
+    )
+    picked = ", ".join(["id"] + extra)
+    return f"""valid AS (
+  SELECT {picked}{', ' if picked else ''}CASE WHEN loan_status IN ({BAD_STATUSES_SQL}) THEN 1 ELSE 0 END AS label
+  FROM (SELECT DISTINCT id, {cols} FROM loans) d
+  WHERE (int_rate IS NULL OR regexp_full_match(trim(int_rate), {DECIMAL_RE_SQL}))
+    AND (revol_util IS NULL OR regexp_full_match(trim(revol_util), {DECIMAL_RE_SQL}))
+    AND loan_status IN ({STANDARD_STATUSES_SQL})
+)"""
+
+
+VALID_LOANS_CTE_SQL = valid_loans_cte_sql()
+
+# Distinct score rows with a score, of valid loans, with the loan's label.
+SCORED_ROWS_CTE_SQL = VALID_LOANS_CTE_SQL + """,
+scored AS (
+  SELECT DISTINCT s.loan_id, s.model, s.score, s.predicted, v.label
+  FROM loan_scores s JOIN valid v ON s.loan_id = v.id
+  WHERE s.score IS NOT NULL AND NOT isnan(s.score)
+)"""

@@ -159,3 +159,69 @@ def split_features_label(spark: SparkSession, data_dir: str) -> DataFrame:
     features = t.drop(L.LABEL)
     features.write.parquet(new_output_dir(spark, "features"))
     return t.select(L.KEY, F.col(L.LABEL).alias("label"))
+
+
+# Reference SQL (DuckDB) stating what some cleaning and encoding jobs return.
+_TOKENS = L.NULL_TOKENS_SQL
+_RE = L.DECIMAL_RE_SQL
+
+
+def _null_text_sql(col: str) -> str:
+    return f"CASE WHEN {col} IN ({_TOKENS}) THEN NULL ELSE {col} END AS {col}"
+
+
+def _null_double_sql(col: str) -> str:
+    return f"CASE WHEN isnan({col}) THEN NULL ELSE {col} END"
+
+
+PARSE_RATES_SQL = f"""SELECT id,
+  CASE WHEN regexp_full_match(trim(int_rate), {_RE}) THEN trim(int_rate)::DOUBLE END AS int_rate,
+  (int_rate IS NULL OR regexp_full_match(trim(int_rate), {_RE})) AS int_rate_ok,
+  CASE WHEN regexp_full_match(trim(revol_util), {_RE}) THEN trim(revol_util)::DOUBLE END AS revol_util,
+  (revol_util IS NULL OR regexp_full_match(trim(revol_util), {_RE})) AS revol_util_ok
+FROM (SELECT DISTINCT id, {_null_text_sql('int_rate')}, {_null_text_sql('revol_util')} FROM loans) d"""
+
+INSTALLMENT_RATIO_SQL = f"""SELECT id,
+  CASE WHEN i IS NULL OR a IS NULL OR a = -1 THEN NULL ELSE i / ((a + 1) / 12) END AS installment_feat
+FROM (SELECT DISTINCT id, {_null_double_sql('installment')} AS i, {_null_double_sql('annual_inc')} AS a FROM loans) d"""
+
+RECODE_STATUS_SQL = f"""SELECT id, loan_status,
+  (CASE WHEN loan_status IN ({L.BAD_STATUSES_SQL}) THEN 1
+        WHEN loan_status IN ({L.STANDARD_STATUSES_SQL}) THEN 0 END)::INTEGER AS label,
+  coalesce(loan_status IN ({L.STANDARD_STATUSES_SQL}), false) AS mapped
+FROM (SELECT DISTINCT id, loan_status FROM loans) d"""
+
+ORDINAL_ENCODE_SQL = f"""SELECT id,
+  (CASE WHEN emp_length IS NULL THEN 0 WHEN emp_length = '10+ years' THEN 10 WHEN emp_length = '1 year' THEN 1
+        WHEN emp_length = '< 1 year' THEN 0 WHEN emp_length = 'Unknown' THEN 0
+        WHEN regexp_full_match(emp_length, '[2-9] years') THEN left(emp_length, 1)::INTEGER END)::INTEGER AS emp_length,
+  (CASE grade WHEN 'A' THEN 1 WHEN 'B' THEN 2 WHEN 'C' THEN 3 WHEN 'D' THEN 4 WHEN 'E' THEN 5
+              WHEN 'F' THEN 6 WHEN 'G' THEN 7 END)::INTEGER AS grade
+FROM (SELECT DISTINCT id, {_null_text_sql('emp_length')}, {_null_text_sql('grade')} FROM loans) d"""
+
+VALIDATE_LOANS_SQL = f"""WITH d AS (
+  SELECT DISTINCT id, {_null_text_sql('int_rate')}, {_null_text_sql('revol_util')}, {_null_text_sql('loan_status')} FROM loans)
+SELECT id, 'int_rate' AS reason, int_rate AS value FROM d
+  WHERE int_rate IS NOT NULL AND NOT regexp_full_match(trim(int_rate), {_RE})
+UNION ALL
+SELECT id, 'revol_util', revol_util FROM d
+  WHERE revol_util IS NOT NULL AND NOT regexp_full_match(trim(revol_util), {_RE})
+UNION ALL
+SELECT id, 'loan_status', loan_status FROM d
+  WHERE NOT coalesce(loan_status IN ({L.STANDARD_STATUSES_SQL}), false)"""
+
+GRADE_DELINQUENCY_SUMMARY_SQL = f"""WITH {L.valid_loans_cte_sql(['grade', 'installment', 'annual_inc'])},
+v AS (SELECT grade, label, {_null_double_sql('installment')} AS installment, {_null_double_sql('annual_inc')} AS annual_inc FROM valid),
+m AS (SELECT avg(annual_inc) AS mean_inc FROM v),
+b AS (SELECT grade, label,
+             CASE WHEN coalesce(annual_inc, mean_inc) + 1 = 0 THEN NULL
+                  ELSE installment / ((coalesce(annual_inc, mean_inc) + 1) / 12) END AS burden
+      FROM v CROSS JOIN m)
+SELECT grade, count(*)::BIGINT AS loans, avg(label) AS bad_rate, avg(burden) AS mean_burden FROM b GROUP BY grade"""
+
+BAD_RATE_BY_PURPOSE_TERM_SQL = f"""WITH {L.valid_loans_cte_sql(['purpose', 'term', 'funded_amnt'])}
+SELECT purpose, term, count(*)::BIGINT AS loans, sum(label)::BIGINT AS bad_loans, avg(label) AS bad_rate,
+       sum({_null_double_sql('funded_amnt')}) AS funded
+FROM valid GROUP BY purpose, term"""
+
+DROP_COLUMNS_SQL = "SELECT * EXCLUDE (" + ", ".join(L.DESCRIPTIVE_COLUMNS) + ") FROM loans"

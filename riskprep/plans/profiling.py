@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from riskprep.functions.cleaning import normalize_nulls
 from riskprep.operators import profile as P
-from riskprep.plans.loans import KEY, LABEL, loan_labels, prepare_loans
+from riskprep.plans.loans import KEY, LABEL, VALID_LOANS_CTE_SQL as L_VALID, loan_labels, prepare_loans
 from riskprep.sources.tables import read_table
 
 
@@ -123,3 +123,23 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = raw.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(KEY).alias("d")).collect()[0]
     rows = prepared.preparation.shapes(counts["n"], counts["d"])
     return spark.createDataFrame(rows, "stage string, step int, rows bigint, columns int")
+
+
+# Reference SQL (DuckDB) stating what some profiling jobs return.
+LABEL_COUNTS_SQL = f"""WITH {L_VALID}
+SELECT label::INTEGER AS label, count(*)::BIGINT AS loans, count(*) / sum(count(*)) OVER () AS share
+FROM valid GROUP BY label"""
+
+STATUS_VALUE_COUNTS_SQL = """SELECT loan_status, count(*)::BIGINT AS loans,
+       (row_number() OVER (ORDER BY count(*) DESC, loan_status))::INTEGER AS rank
+FROM (SELECT DISTINCT id, loan_status FROM loans) d
+WHERE loan_status IS NOT NULL GROUP BY loan_status"""
+
+MEMBER_LOAN_COUNTS_SQL = """SELECT member_id, count(*)::BIGINT AS loans,
+       sum(CASE WHEN isnan(loan_amnt) THEN NULL ELSE loan_amnt END) AS total_amount,
+       count(*) / sum(count(*)) OVER () AS share
+FROM (SELECT DISTINCT member_id, id, loan_amnt FROM loans) d GROUP BY member_id"""
+
+HEAD_ROWS_SQL = "SELECT * FROM (SELECT DISTINCT * FROM loans) d ORDER BY id LIMIT 5"
+
+TAIL_ROWS_SQL = "SELECT * FROM (SELECT * FROM (SELECT DISTINCT * FROM loans) d ORDER BY id DESC LIMIT 5) t ORDER BY id"

@@ -45,3 +45,8 @@ def stream_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     base = new_output_dir(spark, "stream-scores")
     run = SL.run_scoring(spark, _source(data_dir), schema, weights, f"{base}/table", f"{base}/checkpoint")
     return _finish(spark, run)
+
+
+# Reference SQL (DuckDB): the final table of the status-count stream.
+STREAM_STATUS_COUNTS_SQL = """SELECT loan_status, count(*)::BIGINT AS loans
+FROM (SELECT DISTINCT id, loan_status FROM loans) d WHERE loan_status IS NOT NULL GROUP BY loan_status"""
