@@ -18,13 +18,29 @@ from riskprep.operators.clean import q
 from riskprep.operators.vectors import assemble_vector, checked, moments, z_score
 
 
+# Iterative fits read their input once per step, so per-task overhead adds
+# up; inputs are coalesced to partitions of about this many bytes of
+# doubles, which still gives thousands of tasks on a large table.
+FIT_PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def sized_for_fitting(df: DataFrame, width: int) -> DataFrame:
+    """``df`` coalesced (no shuffle) to about FIT_PARTITION_BYTES of
+    ``width`` doubles per partition, never to more partitions than it has."""
+    current = df.rdd.getNumPartitions()
+    n = df.count()
+    parts = max(1, min(current, math.ceil(n * 8 * (width + 1) / FIT_PARTITION_BYTES)))
+    return df.coalesce(parts) if parts < current else df
+
+
 def train_logistic(df: DataFrame, features, label: str, fit_intercept: bool = False, reg: float = 0.0,
                    max_iter: int = 100, tol: float = 1e-6, standardization: bool = False):
     """Binary logistic regression by L-BFGS on the raw features. Returns the
     fitted ``LogisticRegressionModel``; ``reg`` is Spark's regParam (L2,
     intercept not penalized)."""
     features = list(features)
-    data = assemble_vector(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), features, "__x")
+    data = sized_for_fitting(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), len(features))
+    data = assemble_vector(data, features, "__x")
     lr = LogisticRegression(featuresCol="__x", labelCol="__y", fitIntercept=fit_intercept, regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, tol=tol, standardization=standardization,
                             family="binomial")
@@ -66,7 +82,7 @@ def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500
     features = list(features)
     d = len(features)
     data = df.select(F.array(*[checked(c) for c in features]).alias("x"), q(label).cast("double").alias("y"))
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = sized_for_fitting(data, d).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w = np.zeros(d)
         steps = 0
@@ -104,7 +120,8 @@ def train_forest(df: DataFrame, features, label: str, trees: int = 100, max_dept
                  subset: str = "sqrt", seed: int = 0, impurity: str = "gini"):
     """Random forest classifier with every feature continuous."""
     features = list(features)
-    data = assemble_vector(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), features, "__x")
+    data = sized_for_fitting(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), len(features))
+    data = assemble_vector(data, features, "__x")
     rf = RandomForestClassifier(featuresCol="__x", labelCol="__y", numTrees=trees, maxDepth=max_depth,
                                 maxBins=max_bins, impurity=impurity, featureSubsetStrategy=subset, seed=seed)
     return rf.fit(data)
@@ -205,7 +222,8 @@ class LogisticNewton:
         self.constant = sd == 0
         self.sd = np.where(self.constant, 1.0, sd)
         cols = [z_score(checked(c), m, s if not k else 0.0) for c, m, s, k in zip(self.features, self.mean, self.sd, self.constant)]
-        self.data = df.select(F.array(*cols).alias("x"), q(label).cast("double").alias("y")).persist(StorageLevel.MEMORY_AND_DISK)
+        data = df.select(F.array(*cols).alias("x"), q(label).cast("double").alias("y"))
+        self.data = sized_for_fitting(data, d).persist(StorageLevel.MEMORY_AND_DISK)
         self.n = self.data.count()
         self.d = d
 

@@ -107,12 +107,12 @@ def dtype_counts(df: DataFrame) -> DataFrame:
 
 def value_counts(df: DataFrame, col: str, key: str | None = None, name: str = "count") -> DataFrame:
     """Frequency of each non-null value, most frequent first (ties by value):
-    value, count, rank. With ``key``, each distinct key counts once. The
+    value, count, rank. With ``key``, each distinct (key, value) pair counts once; rows with equal keys must be copies. The
     group-by pre-aggregates on the map side, so a hot value costs one row
     per task in the shuffle."""
     src = df.select(*([q(key)] if key else []), q(col).alias(col))
     if key:
-        src = src.dropDuplicates([key])
+        src = src.distinct()
     counts = src.where(q(col).isNotNull()).groupBy(q(col).alias(col)).agg(F.count(F.lit(1)).alias(name))
     w = Window.orderBy(F.desc(name), col)
     return counts.select(col, name, F.row_number().over(w).alias("rank"))
@@ -205,4 +205,4 @@ def head_distinct(df: DataFrame, key: str, n: int = 5, descending: bool = False)
     keys = smallest_keys(df, key, n, descending)
     if not keys:
         return df.limit(0)
-    return df.where(q(key).isin(keys)).dropDuplicates([key]).orderBy(q(key))
+    return df.where(q(key).isin(keys)).distinct().orderBy(q(key))

@@ -146,7 +146,9 @@ def _gram(vec: DataFrame, d: int) -> np.ndarray:
                 acc += x.T @ x
         yield pd.DataFrame({"g": [acc.ravel().tolist()]})
 
-    arr = vec.select(vector_to_array("__v").alias("a"))
+    from riskprep.operators.models import sized_for_fitting
+
+    arr = sized_for_fitting(vec.select(vector_to_array("__v").alias("a")), d)
     blocks = arr.mapInPandas(part, "g array<double>")
     sums = blocks.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("s")).collect()
     out = np.zeros(d * d)
@@ -157,13 +159,24 @@ def _gram(vec: DataFrame, d: int) -> np.ndarray:
 
 def project(df: DataFrame, cols, components: np.ndarray, out: str = "components", keep=()) -> DataFrame:
     """Plain (uncentred) dot products of the feature vector with each
-    component, as an ``array<double>``; literal weights, no UDF."""
+    component, as an ``array<double>``. A matrix product per Arrow batch in
+    NumPy: a d x k projection written as SQL arithmetic would be one
+    expression of d * k terms, too large for generated code."""
+    import pandas as pd
+    from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
     cols = list(cols)
-    exprs = []
-    for j in range(components.shape[1]):
-        terms = [q(c).cast("double") * F.lit(float(components[i, j])) for i, c in enumerate(cols)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        exprs.append(total)
-    return df.select(*[q(k) for k in keep], F.array(*exprs).alias(out))
+    keep = list(keep)
+    w = np.asarray(components, dtype=float)
+    src = df.select(*[q(k) for k in keep], *[q(c).cast("double").alias(f"__c{i}") for i, c in enumerate(cols)])
+    schema = StructType([df.schema[k] for k in keep] + [StructField(out, ArrayType(DoubleType()), True)])
+    names = [f"__c{i}" for i in range(len(cols))]
+
+    def part(it):
+        for pdf in it:
+            x = pdf[names].to_numpy(dtype=float)
+            res = pdf[keep].copy() if keep else pd.DataFrame(index=pdf.index)
+            res[out] = list(x @ w)
+            yield res
+
+    return src.mapInPandas(part, schema)

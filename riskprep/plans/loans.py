@@ -67,10 +67,12 @@ MIN_PRESENT = 0.9
 
 
 def distinct_loans(raw: DataFrame) -> DataFrame:
-    """Tokens and NaN as null, and each re-sent copy once. Copies agree on
-    every column, so de-duplicating on the key alone is exact and lets the
-    map side drop repeats before the shuffle."""
-    return normalize_nulls(raw).dropDuplicates([KEY])
+    """Each re-sent copy once, then tokens and NaN as null. Copies agree on
+    every column, so exact-row de-duplication is a hash aggregate keyed by
+    the whole row, with repeats dropped on the map side before the shuffle
+    (a key-only de-duplication would have to carry every text column
+    through a sort-based aggregate instead)."""
+    return normalize_nulls(raw.distinct())
 
 
 def invalid_reasons(df: DataFrame) -> Column:
@@ -104,7 +106,7 @@ def valid_loans(raw: DataFrame) -> DataFrame:
 
 def invalid_loans(raw: DataFrame) -> DataFrame:
     """One row per rejected distinct row and reason: id, reason, value."""
-    d = normalize_nulls(raw.select(KEY, *RATE_COLUMNS, LABEL), [*RATE_COLUMNS, LABEL]).dropDuplicates([KEY])
+    d = normalize_nulls(raw.select(KEY, *RATE_COLUMNS, LABEL).distinct(), [*RATE_COLUMNS, LABEL])
     return (
         d.select(KEY, F.explode(invalid_reasons(d)).alias("r"))
         .select(KEY, F.col("r.reason").alias("reason"), F.col("r.value").alias("value"))
@@ -114,7 +116,7 @@ def invalid_loans(raw: DataFrame) -> DataFrame:
 def loan_labels(raw: DataFrame) -> DataFrame:
     """(id, label) of every valid loan, reading only the four columns the
     rules need so the scan prunes the rest of the wide export."""
-    d = normalize_nulls(raw.select(KEY, *RATE_COLUMNS, LABEL), [*RATE_COLUMNS, LABEL]).dropDuplicates([KEY])
+    d = normalize_nulls(raw.select(KEY, *RATE_COLUMNS, LABEL).distinct(), [*RATE_COLUMNS, LABEL])
     return d.where(is_valid(d)).select(KEY, status_label(q(LABEL)).alias("label"))
 
 

@@ -1,8 +1,9 @@
 """Cleaning and encoding jobs over the loan export, and projections of the
 prepared modelling table.
 
-Jobs that work on distinct loans de-duplicate on ``id`` after projecting
-only the columns they need, so the shuffle carries narrow rows."""
+Jobs that work on distinct loans project only the columns they need and
+then drop exact repeats (re-sent copies agree on every column), so the
+shuffle carries narrow rows."""
 
 from __future__ import annotations
 
@@ -25,7 +26,7 @@ def _distinct(spark: SparkSession, data_dir: str, cols=None) -> DataFrame:
     df = _loans(spark, data_dir)
     if cols is not None:
         df = df.select(*[C.q(c) for c in cols])
-    return normalize_nulls(df).dropDuplicates([L.KEY])
+    return normalize_nulls(df.distinct())
 
 
 def parse_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,7 @@ def installment_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recode_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status text to the 0/1 default label; unmapped texts are flagged."""
-    d = _loans(spark, data_dir).select(L.KEY, L.LABEL).dropDuplicates([L.KEY])
+    d = _loans(spark, data_dir).select(L.KEY, L.LABEL).distinct()
     out = E.recode(d.withColumn("label", F.col(L.LABEL)), "label", STATUS_LABELS, on_unmapped="null", flag="mapped")
     return out.select(L.KEY, L.LABEL, "label", "mapped")
 
