@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType
 
+from riskprep.functions.sql import ident, text, text_list
+
 # Texts that a loan export uses for "no value". They are matched exactly,
 # without trimming, the way a CSV reader's missing-value list works.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
@@ -24,19 +26,19 @@ def normalize_nulls(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     into SQL NULL. Spark counts NaN as a value and averages propagate it, so
     every statistic downstream needs this first. One projection, no shuffle."""
     wanted = set(cols) if cols is not None else None
+    tokens = text_list(NULL_TOKENS)
     exprs = []
     for field in df.schema.fields:
-        name = field.name
-        c = F.col(f"`{name}`")
-        if wanted is not None and name not in wanted:
+        c = ident(field.name)
+        if wanted is not None and field.name not in wanted:
             exprs.append(c)
         elif isinstance(field.dataType, StringType):
-            exprs.append(null_if_token(c).alias(name))
+            exprs.append(f"CASE WHEN {c} IN ({tokens}) THEN NULL ELSE {c} END AS {c}")
         elif isinstance(field.dataType, (DoubleType, FloatType)):
-            exprs.append(F.when(F.isnan(c), F.lit(None)).otherwise(c).alias(name))
+            exprs.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}")
         else:
             exprs.append(c)
-    return df.select(*exprs)
+    return df.selectExpr(*exprs)
 
 
 def is_decimal_text(col: Column) -> Column:
@@ -47,3 +49,9 @@ def is_decimal_text(col: Column) -> Column:
 def parse_decimal(col: Column) -> Column:
     """The text as a double when it is a plain decimal number, else null."""
     return F.when(is_decimal_text(col), F.trim(col).cast("double"))
+
+
+def parse_decimal_sql(col: str) -> str:
+    """SQL text of :func:`parse_decimal` for the named column."""
+    c = ident(col)
+    return f"CASE WHEN trim({c}) RLIKE {text(DECIMAL_PATTERN)} THEN CAST(trim({c}) AS DOUBLE) END"

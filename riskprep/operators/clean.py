@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
+from riskprep.functions.sql import ident, text
+
 
 def q(name: str):
     """Column reference that survives spaces, dots and other odd names."""
@@ -70,25 +72,21 @@ class ColumnStats:
 
 def column_stats(df: DataFrame, cols=None, means=None, extra=None) -> ColumnStats:
     """Row count and, per column, non-null count, min and max, plus the mean
-    of each column in ``means``. ``extra`` maps a summary name to a column
-    expression whose mean is wanted too (e.g. a parsed text column). One job;
+    of each column in ``means``. ``extra`` maps a summary name to SQL text
+    of an expression whose mean is wanted too (e.g. a parsed text column). One job;
     the map side pre-aggregates, so only one partial row per task moves."""
     cols = list(df.columns if cols is None else cols)
     means = list(means or [])
     extra = dict(extra or {})
-    exprs = [F.count(F.lit(1)).alias("__rows")]
+    exprs = ["count(1) AS __rows"]
     for i, c in enumerate(cols):
-        exprs += [
-            F.count(q(c)).alias(f"n{i}"),
-            F.min(q(c)).alias(f"lo{i}"),
-            F.max(q(c)).alias(f"hi{i}"),
-        ]
+        exprs += [f"count({ident(c)}) AS n{i}", f"min({ident(c)}) AS lo{i}", f"max({ident(c)}) AS hi{i}"]
     for i, c in enumerate(means):
-        exprs.append(F.avg(q(c).cast("double")).alias(f"m{i}"))
+        exprs.append(f"avg(CAST({ident(c)} AS DOUBLE)) AS m{i}")
     extra_names = list(extra)
     for i, name in enumerate(extra_names):
-        exprs.append(F.avg(extra[name].cast("double")).alias(f"x{i}"))
-    row = df.agg(*exprs).collect()[0]
+        exprs.append(f"avg(CAST({extra[name]} AS DOUBLE)) AS x{i}")
+    row = df.selectExpr(*exprs).collect()[0]
     stats = ColumnStats(rows=row["__rows"])
     for i, c in enumerate(cols):
         stats.non_null[c] = row[f"n{i}"]
@@ -127,8 +125,8 @@ def drop_constant_columns(df: DataFrame) -> DataFrame:
 def fill_strings(df: DataFrame, value: str = "Unknown", cols=None) -> DataFrame:
     """Replace nulls in every (or the given) text column with ``value``."""
     targets = set(string_columns(df) if cols is None else cols)
-    return df.select(
-        *[F.coalesce(q(c), F.lit(value)).alias(c) if c in targets else q(c) for c in df.columns]
+    return df.selectExpr(
+        *[f"coalesce({ident(c)}, {text(value)}) AS {ident(c)}" if c in targets else ident(c) for c in df.columns]
     )
 
 
@@ -137,7 +135,7 @@ def fit_means(df: DataFrame, cols) -> dict[str, float | None]:
     cols = list(cols)
     if not cols:
         return {}
-    row = df.agg(*[F.avg(q(c).cast("double")).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+    row = df.selectExpr(*[f"avg(CAST({ident(c)} AS DOUBLE)) AS m{i}" for i, c in enumerate(cols)]).collect()[0]
     return {c: row[f"m{i}"] for i, c in enumerate(cols)}
 
 
@@ -147,13 +145,13 @@ def apply_means(df: DataFrame, means: dict[str, float | None]) -> DataFrame:
     out = []
     for c in df.columns:
         if c in means:
-            filled = q(c).cast("double")
+            filled = f"CAST({ident(c)} AS DOUBLE)"
             if means[c] is not None:
-                filled = F.coalesce(filled, F.lit(float(means[c])))
-            out.append(filled.alias(c))
+                filled = f"coalesce({filled}, CAST({float(means[c])!r} AS DOUBLE))"
+            out.append(f"{filled} AS {ident(c)}")
         else:
-            out.append(q(c))
-    return df.select(*out)
+            out.append(ident(c))
+    return df.selectExpr(*out)
 
 
 def impute_mean(df: DataFrame, cols=None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprep.functions.labels import lookup
+from riskprep.functions.sql import ident, text
 from riskprep.operators.clean import q
 
 
@@ -59,9 +60,8 @@ def fit_categories(df: DataFrame, cols, max_values: int = 1000) -> dict[str, lis
     cols = list(cols)
     if not cols:
         return {}
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column"), q(c).cast("string").alias("value")) for c in cols])).alias("p")
-    ).select("p.column", "p.value").where(F.col("value").isNotNull()).distinct()
+    structs = ", ".join(f"named_struct('column', {text(c)}, 'value', CAST({ident(c)} AS STRING))" for c in cols)
+    pairs = df.selectExpr(f"explode(array({structs})) AS p").selectExpr("p.column", "p.value").where("value IS NOT NULL").distinct()
     limit = max_values * len(cols) + 1
     rows = pairs.limit(limit).collect()
     if len(rows) >= limit:
@@ -90,9 +90,9 @@ def apply_one_hot(df: DataFrame, categories: dict[str, list[str]], drop_source:
             if name.lower() in taken:
                 raise ValueError(f"indicator column {name} already exists")
             taken.add(name.lower())
-            dummies.append(F.coalesce((q(c) == F.lit(v)).cast("int"), F.lit(0)).alias(name))
-    keep = [q(c) for c in df.columns if not (drop_source and c in categories)]
-    return df.select(*keep, *dummies)
+            dummies.append(f"IF({ident(c)} = {text(v)}, 1, 0) AS {ident(name)}")
+    keep = [ident(c) for c in df.columns if not (drop_source and c in categories)]
+    return df.selectExpr(*keep, *dummies)
 
 
 def one_hot(df: DataFrame, cols, drop_source: bool = True, max_values: int = 1000) -> DataFrame:

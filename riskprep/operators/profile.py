@@ -16,47 +16,43 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType
 
+from riskprep.functions.sql import ident, text
 from riskprep.operators.clean import q
 
 _BITS = 63
 
 
-def _mask_columns(cols: list[str]):
+def _mask_sql(cols: list[str]) -> list[str]:
     """Bitmask expressions: bit i of mask j is set when column 63*j+i is null."""
     masks = []
     for j in range(0, len(cols), _BITS):
         chunk = cols[j:j + _BITS]
-        expr = F.lit(0).cast("long")
-        for i, c in enumerate(chunk):
-            expr = expr.bitwiseOR(F.when(q(c).isNull(), F.lit(1 << i).cast("long")).otherwise(F.lit(0).cast("long")))
-        masks.append(expr.alias(f"__mask{j // _BITS}"))
+        bits = " | ".join(f"IF({ident(c)} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(chunk))
+        masks.append(f"({bits}) AS __mask{j // _BITS}")
     return masks
 
 
 def null_summary(df: DataFrame, cols=None, key: str | None = None, by=None) -> DataFrame:
-    """Long table ``[by...], column_name, rows, nulls``.
+    """Long table ``[by...], column_name, position, rows, nulls``.
 
     ``key``: count each distinct key once (its rows must be copies).
-    ``by``: list of (name, Column) groupings, e.g. an issue year."""
+    ``by``: list of (name, SQL expression text) groupings, e.g. an issue year."""
     cols = list(df.columns if cols is None else cols)
     by = list(by or [])
     by_names = [n for n, _ in by]
-    masks = _mask_columns(cols)
-    slim = df.select(*([q(key)] if key else []), *[e.alias(n) for n, e in by], *masks)
+    slim = df.selectExpr(*([ident(key)] if key else []), *[f"{e} AS {ident(n)}" for n, e in by], *_mask_sql(cols))
     if key:
         slim = slim.dropDuplicates([key])
-    aggs = [F.count(F.lit(1)).alias("rows")]
+    aggs = ["count(1) AS rows"]
     for idx, c in enumerate(cols):
         j, i = divmod(idx, _BITS)
-        bit = F.shiftright(F.col(f"__mask{j}"), i).bitwiseAND(F.lit(1))
-        aggs.append(F.sum(bit).cast("long").alias(f"c{idx}"))
-    grouped = slim.groupBy(*by_names).agg(*aggs) if by_names else slim.agg(*aggs)
-    long = grouped.select(
-        *by_names,
-        "rows",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(p + 1).alias("position"), F.col(f"c{p}").alias("nulls"))
-                            for p, c in enumerate(cols)])).alias("s"),
-    )
+        aggs.append(f"CAST(sum((__mask{j} >> {i}) & 1) AS BIGINT) AS c{idx}")
+    if by_names:
+        grouped = slim.groupBy(*by_names).agg(*[F.expr(a) for a in aggs])
+    else:
+        grouped = slim.selectExpr(*aggs)
+    structs = ", ".join(f"named_struct('column_name', {text(c)}, 'position', {p + 1}, 'nulls', c{p})" for p, c in enumerate(cols))
+    long = grouped.selectExpr(*[ident(n) for n in by_names], "rows", f"explode(array({structs})) AS s")
     return long.select(*by_names, "s.column_name", "s.position", "rows", "s.nulls")
 
 
@@ -138,9 +134,8 @@ def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
     cols = list(df.columns if cols is None else cols)
     parts = []
     for kind, names in _typed_groups(df, cols).items():
-        pairs = df.select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), q(c).alias("value")) for c in names])).alias("p")
-        ).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+        structs = ", ".join(f"named_struct('column_name', {text(c)}, 'value', {ident(c)})" for c in names)
+        pairs = df.selectExpr(f"explode(array({structs})) AS p").selectExpr("p.column_name", "p.value").where("value IS NOT NULL")
         parts.append(
             pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
         )
@@ -162,10 +157,8 @@ def approx_distinct_counts(df: DataFrame, cols=None, rsd: float = 0.01) -> DataF
     sketch per column would make a buffer row of ~1,600 fields per column,
     too wide for generated code.)"""
     cols = list(df.columns if cols is None else cols)
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.when(q(c).isNotNull(), F.xxhash64(q(c))).alias("h"))
-                            for c in cols])).alias("p")
-    ).select("p.column_name", "p.h")
+    structs = ", ".join(f"named_struct('column_name', {text(c)}, 'h', IF({ident(c)} IS NULL, NULL, xxhash64({ident(c)})))" for c in cols)
+    pairs = df.selectExpr(f"explode(array({structs})) AS p").selectExpr("p.column_name", "p.h")
     est = pairs.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(est, "column_name", "left").select(

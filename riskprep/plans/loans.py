@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
 
-from riskprep.functions.cleaning import is_decimal_text, normalize_nulls, parse_decimal
+from riskprep.functions.cleaning import is_decimal_text, normalize_nulls, parse_decimal_sql
+from riskprep.functions.sql import ident, text
 from riskprep.functions.labels import EMP_LENGTH_CODES, GRADE_CODES, STATUS_LABELS, status_label
 from riskprep.operators.clean import column_stats, q
 from riskprep.operators.encode import apply_one_hot, fit_categories
@@ -144,42 +145,32 @@ class LoanPreparation:
         raise ValueError(stage)
 
     def transform(self, valid: DataFrame) -> DataFrame:
-        """Lazy projection of valid rows into the modelling table."""
+        """Lazy projection of valid rows into the modelling table, written as
+        one SQL projection (the fitted values are literals)."""
+        def code_map(mapping: dict) -> str:
+            return "map(" + ", ".join(f"{text(k)}, {v}" for k, v in mapping.items()) + ")"
+
         exprs = []
-        one_hot_sources = {c for c in self.categories}
+        one_hot_sources = set(self.categories)
         for c in self.kept_after("drop_list"):
+            col = ident(c)
             if c == KEY:
-                exprs.append(q(c))
+                exprs.append(col)
             elif c in one_hot_sources:
-                exprs.append(F.coalesce(q(c), F.lit("Unknown")).alias(c))
+                exprs.append(f"coalesce({col}, 'Unknown') AS {col}")
             elif c == LABEL:
-                exprs.append(status_label(q(c)).alias(c))
-            elif c == "emp_length":
-                exprs.append(
-                    F.try_element_at(
-                        F.create_map(*[x for k, v in EMP_LENGTH_CODES.items() for x in (F.lit(k), F.lit(v))]),
-                        F.coalesce(q(c), F.lit("Unknown")),
-                    ).cast("int").alias(c)
-                )
-            elif c == "grade":
-                exprs.append(
-                    F.try_element_at(
-                        F.create_map(*[x for k, v in GRADE_CODES.items() for x in (F.lit(k), F.lit(v))]),
-                        F.coalesce(q(c), F.lit("Unknown")),
-                    ).cast("int").alias(c)
-                )
+                exprs.append(f"CAST(try_element_at({code_map(STATUS_LABELS)}, {col}) AS INT) AS {col}")
+            elif c in ("emp_length", "grade"):
+                codes = EMP_LENGTH_CODES if c == "emp_length" else GRADE_CODES
+                exprs.append(f"CAST(try_element_at({code_map(codes)}, coalesce({col}, 'Unknown')) AS INT) AS {col}")
             elif c in self.means:
-                value = parse_decimal(q(c)) if c in RATE_COLUMNS else q(c).cast("double")
+                value = parse_decimal_sql(c) if c in RATE_COLUMNS else f"CAST({col} AS DOUBLE)"
                 mean = self.means[c]
-                exprs.append((F.coalesce(value, F.lit(float(mean))) if mean is not None else value).alias(c))
+                exprs.append(f"coalesce({value}, CAST({float(mean)!r} AS DOUBLE)) AS {col}" if mean is not None else f"{value} AS {col}")
             else:
-                exprs.append(F.coalesce(q(c), F.lit("Unknown")).alias(c))
-        base = valid.select(*exprs)
-        inc = F.col("annual_inc")
-        base = base.withColumn(
-            "installment_feat",
-            F.try_divide(F.col("installment"), (inc + F.lit(1.0)) / F.lit(12.0)),
-        )
+                exprs.append(f"coalesce({col}, 'Unknown') AS {col}")
+        base = valid.selectExpr(*exprs)
+        base = base.selectExpr("*", "try_divide(installment, (annual_inc + 1.0) / 12.0) AS installment_feat")
         return apply_one_hot(base, self.categories, drop_source=True)
 
     def shapes(self, rows_read: int, rows_distinct: int) -> list[tuple[str, int, int, int]]:
@@ -211,7 +202,7 @@ def fit_preparation(valid: DataFrame, min_present: float = MIN_PRESENT) -> LoanP
     column and of the parsed rate texts. Job 2 lists category values."""
     fields = valid.schema.fields
     numeric = [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name != KEY]
-    extra = {c: parse_decimal(q(c)) for c in RATE_COLUMNS if c in valid.columns}
+    extra = {c: parse_decimal_sql(c) for c in RATE_COLUMNS if c in valid.columns}
     stats = column_stats(valid, valid.columns, means=numeric, extra=extra)
     sparse = [c for c in valid.columns if c != KEY and stats.is_sparse(c, min_present)]
     constant = [c for c in valid.columns if c not in sparse and c != KEY and stats.is_constant(c)]
@@ -227,7 +218,7 @@ def fit_preparation(valid: DataFrame, min_present: float = MIN_PRESENT) -> LoanP
         if c in RATE_COLUMNS or isinstance(f.dataType, NumericType):
             prep.means[c] = stats.mean[c]
     onehot = [c for c in ONE_HOT_COLUMNS if c in survivors]
-    filled = valid.select(*[F.coalesce(q(c).cast("string"), F.lit("Unknown")).alias(c) for c in onehot])
+    filled = valid.selectExpr(*[f"coalesce(CAST({ident(c)} AS STRING), 'Unknown') AS {ident(c)}" for c in onehot])
     prep.categories = fit_categories(filled, onehot)
     for c in survivors:
         if c in (KEY, LABEL, "emp_length", "grade") or c in prep.means or c in onehot:

@@ -62,7 +62,7 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def missingness_by_issue_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null share of every loan column per issue year, over distinct loans."""
     df = normalize_nulls(loans(spark, data_dir))
-    year = F.expr("try_cast(nullif(regexp_extract(issue_d, '-([0-9]{4})', 1), '') as int)")
+    year = "try_cast(nullif(regexp_extract(issue_d, '-([0-9]{4})', 1), '') AS INT)"
     s = P.null_summary(df, key=KEY, by=[("issue_year", year)])
     return s.select(
         F.col("issue_year").cast("int").alias("issue_year"),

@@ -255,3 +255,37 @@ def test_forest_importance_finds_the_label_copy(spark):
     assert out["copy"]["rank"] == 1
     assert sum(r.importance for r in out.values()) == pytest.approx(1.0)
     assert math.isfinite(out["noise1"].importance)
+
+
+def test_attach_and_append(spark):
+    from riskprep.operators.combine import append_rows, attach_columns, attach_labels
+
+    a = spark.createDataFrame([(1, 10.0), (2, 20.0)], "id long, x double")
+    b = spark.createDataFrame([(2, "b"), (3, "c")], "id long, y string")
+    out = {r.id: (r.x, r.y) for r in attach_columns(a, b, "id").collect()}
+    assert out == {1: (10.0, None), 2: (20.0, "b"), 3: (None, "c")}
+    with pytest.raises(ValueError):
+        attach_columns(a, a, "id")
+    both = append_rows(a, a)
+    assert both.count() == 4 and both.where("is_synthetic").count() == 2
+    preds = spark.createDataFrame([(1, 1), (9, 0)], "loan_id long, p int")
+    labels = spark.createDataFrame([(1, 0)], "id long, label int")
+    assert [tuple(r) for r in attach_labels(preds, labels, "loan_id", "id").collect()] == [(1, 1, 0)]
+
+
+def test_prune_by_threshold(spark):
+    rows = [(float(i), float(i) * 2 + 0.01 * (i % 3), float((i * 7) % 5)) for i in range(30)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    assert SE.prune_by_threshold(df, ["a", "b", "c"], 0.9) == ["a", "c"]
+
+
+def test_score_with_fitted_model(spark):
+    from riskprep.operators.combine import score
+    from riskprep.operators.models import train_logistic
+
+    rows = [(i, float(i % 10), int(i % 10 >= 5)) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, x double, y int")
+    model = train_logistic(df, ["x"], "y", fit_intercept=True, reg=0.1)
+    out = score(model, df, ["x"], keep=["id", "y"]).collect()
+    assert sum(int(r.prediction) == r.y for r in out) / len(out) > 0.9
+    assert all(0.0 <= r.probability <= 1.0 for r in out)
