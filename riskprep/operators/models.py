@@ -22,14 +22,17 @@ from riskprep.operators.vectors import assemble_vector, checked, moments, z_scor
 # up; inputs are coalesced to partitions of about this many bytes of
 # doubles, which still gives thousands of tasks on a large table.
 FIT_PARTITION_BYTES = 128 * 1024 * 1024
+# Tree building does far more work per row and pass, so it keeps more,
+# smaller partitions to stay parallel.
+TREE_PARTITION_BYTES = 8 * 1024 * 1024
 
 
-def sized_for_fitting(df: DataFrame, width: int) -> DataFrame:
-    """``df`` coalesced (no shuffle) to about FIT_PARTITION_BYTES of
-    ``width`` doubles per partition, never to more partitions than it has."""
+def sized_for_fitting(df: DataFrame, width: int, target_bytes: int = FIT_PARTITION_BYTES) -> DataFrame:
+    """``df`` coalesced (no shuffle) to about ``target_bytes`` of ``width``
+    doubles per partition, never to more partitions than it has."""
     current = df.rdd.getNumPartitions()
     n = df.count()
-    parts = max(1, min(current, math.ceil(n * 8 * (width + 1) / FIT_PARTITION_BYTES)))
+    parts = max(1, min(current, math.ceil(n * 8 * (width + 1) / target_bytes)))
     return df.coalesce(parts) if parts < current else df
 
 
@@ -120,7 +123,8 @@ def train_forest(df: DataFrame, features, label: str, trees: int = 100, max_dept
                  subset: str = "sqrt", seed: int = 0, impurity: str = "gini"):
     """Random forest classifier with every feature continuous."""
     features = list(features)
-    data = sized_for_fitting(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), len(features))
+    data = sized_for_fitting(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), len(features),
+                             TREE_PARTITION_BYTES)
     data = assemble_vector(data, features, "__x")
     rf = RandomForestClassifier(featuresCol="__x", labelCol="__y", numTrees=trees, maxDepth=max_depth,
                                 maxBins=max_bins, impurity=impurity, featureSubsetStrategy=subset, seed=seed)

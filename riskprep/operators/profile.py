@@ -148,21 +148,22 @@ def distinct_counts(df: DataFrame, cols=None) -> DataFrame:
     )
 
 
-def approx_distinct_counts(df: DataFrame, cols=None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per column:
-    column_name, distinct_estimate. Needs no de-duplication of rows or
-    values. Each value is hashed to 64 bits and the (column, hash) pairs are
-    aggregated grouped by column, so every task keeps one sketch per column
-    and only those sketches are shuffled. (One ungrouped aggregate with a
-    sketch per column would make a buffer row of ~1,600 fields per column,
-    too wide for generated code.)"""
+def approx_distinct_counts(df: DataFrame, cols=None, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct non-null values per column: column_name,
+    distinct_estimate. Needs no de-duplication of rows or values: one
+    aggregate pass keeps a compact HyperLogLog sketch per column (2^lg_k
+    registers, about 0.8% relative error at lg_k = 14) as a binary buffer,
+    merges the sketches and reads the estimates. Values are hashed to 64
+    bits first, so every column type is accepted."""
     cols = list(df.columns if cols is None else cols)
-    structs = ", ".join(f"named_struct('column_name', {text(c)}, 'h', IF({ident(c)} IS NULL, NULL, xxhash64({ident(c)})))" for c in cols)
-    pairs = df.selectExpr(f"explode(array({structs})) AS p").selectExpr("p.column_name", "p.h")
-    est = pairs.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).cast("double").alias("distinct_estimate"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(est, "column_name", "left").select(
-        "column_name", F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"))
+    exprs = [
+        f"hll_sketch_estimate(hll_sketch_agg(IF({ident(c)} IS NULL, NULL, xxhash64({ident(c)})), {int(lg_k)})) AS d{i}"
+        for i, c in enumerate(cols)
+    ]
+    row = df.selectExpr(*exprs)
+    structs = ", ".join(f"named_struct('column_name', {text(c)}, 'distinct_estimate', CAST(d{i} AS DOUBLE))"
+                        for i, c in enumerate(cols))
+    return row.selectExpr(f"explode(array({structs})) AS s").select("s.column_name", "s.distinct_estimate")
 
 
 def head(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
