@@ -211,8 +211,13 @@ class LogisticNewton:
     standardized space keeps the Hessian well conditioned when columns
     differ by orders of magnitude; the raw penalty becomes l2 / sd^2 there.
     Each Newton step is one distributed pass: every partition computes its
-    gradient and Hessian blocks in NumPy and the blocks are summed by a
-    grouped aggregate. Fits on a subset of columns reuse the same data, so
+    log-loss, gradient and Hessian blocks in NumPy and the blocks are summed
+    by a grouped aggregate. Steps are damped: the pass that evaluates a full
+    Newton step also sums the log-loss at a grid of shorter steps along the
+    same direction, and if the full step raises the penalized objective the
+    best shorter one is taken instead. This keeps the iteration convergent
+    when the classes are nearly separable and full steps overshoot, at no
+    more than two passes per step. Fits on a subset of columns reuse the same data, so
     recursive elimination pays for scaling once."""
 
     def __init__(self, df: DataFrame, features, label: str):
@@ -234,14 +239,20 @@ class LogisticNewton:
     def close(self) -> None:
         self.data.unpersist()
 
-    def _step_sums(self, idx, beta, fit_intercept: bool):
+    def _step_sums(self, idx, beta, fit_intercept: bool, origin=None, direction=None, lengths=()):
+        """Summed log-loss, gradient and Hessian of the unpenalized loss at
+        ``beta``, and the summed log-loss at ``origin - t * direction`` for
+        each ``t`` in ``lengths``, in one pass over the data."""
         import numpy as np
         import pandas as pd
 
         idx = list(idx)
         k = len(idx) + (1 if fit_intercept else 0)
+        ts = np.array(lengths, dtype=float)
 
         def part(it):
+            loss = 0.0
+            line = np.zeros(len(ts))
             g = np.zeros(k)
             h = np.zeros((k, k))
             for pdf in it:
@@ -251,18 +262,28 @@ class LogisticNewton:
                 if fit_intercept:
                     x = np.hstack([x, np.ones((len(x), 1))])
                 y = pdf["y"].to_numpy()
-                p = 0.5 * (1.0 + np.tanh(0.5 * (x @ beta)))
+                z = x @ beta
+                p = 0.5 * (1.0 + np.tanh(0.5 * z))
+                loss += float(np.sum(np.logaddexp(0.0, z) - y * z))
                 g += x.T @ (p - y)
                 h += (x * (p * (1 - p))[:, None]).T @ x
-            yield pd.DataFrame({"g": [np.concatenate([g, h.ravel()]).tolist()]})
+                if len(ts):
+                    zt = (x @ origin)[:, None] - (x @ direction)[:, None] * ts[None, :]
+                    line += np.sum(np.logaddexp(0.0, zt) - y[:, None] * zt, axis=0)
+            yield pd.DataFrame({"g": [np.concatenate([[loss], line, g, h.ravel()]).tolist()]})
 
         blocks = self.data.mapInPandas(part, "g array<double>")
-        s = _sum_blocks(blocks, k + k * k)
-        return s[:k], s[k:].reshape(k, k)
+        m = len(ts)
+        s = _sum_blocks(blocks, 1 + m + k + k * k)
+        return s[0], s[1:m + 1], s[m + 1:m + 1 + k], s[m + 1 + k:].reshape(k, k)
 
-    def fit(self, idx=None, l2: float = 1.0, fit_intercept: bool = True, max_iter: int = 30, tol: float = 1e-6, init=None):
+    # Shorter steps tried, in the same pass, when a full Newton step fails.
+    STEP_LENGTHS = tuple(0.5 ** i for i in range(1, 31))
+
+    def fit(self, idx=None, l2: float = 1.0, fit_intercept: bool = True, max_iter: int = 100, tol: float = 1e-6, init=None):
         """Raw-scale (weights, intercept) on the columns ``idx``; ``init`` is
-        a standardized-space start (weights then intercept)."""
+        a standardized-space start (weights then intercept). ``max_iter``
+        counts passes over the data."""
         import numpy as np
 
         idx = list(range(self.d)) if idx is None else list(idx)
@@ -270,16 +291,32 @@ class LogisticNewton:
         beta = np.zeros(k) if init is None else np.array(init, dtype=float)
         pen = np.zeros(k)
         pen[:len(idx)] = l2 / self.sd[idx] ** 2
-        self.steps = 0
-        for _ in range(max_iter):
-            self.steps += 1
-            g, h = self._step_sums(idx, beta, fit_intercept)
-            g = g + pen * beta
-            h = h + np.diag(pen) + np.eye(k) * 1e-12
-            step = np.linalg.solve(h, g)
-            beta = beta - step
+
+        def objective(loss, b):
+            return loss + 0.5 * float(np.sum(pen * b * b))
+
+        self.steps = 1
+        loss, _, g, h = self._step_sums(idx, beta, fit_intercept)
+        current = objective(loss, beta)
+        while self.steps < max_iter:
+            step = np.linalg.solve(h + np.diag(pen) + np.eye(k) * 1e-12, g + pen * beta)
             if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
+                beta = beta - step
                 break
+            self.steps += 1
+            trial = beta - step
+            loss, line, g_t, h_t = self._step_sums(idx, trial, fit_intercept, beta, step, self.STEP_LENGTHS)
+            if objective(loss, trial) <= current:
+                beta, g, h, current = trial, g_t, h_t, objective(loss, trial)
+                continue
+            best = min(range(len(line)), key=lambda i: objective(line[i], beta - self.STEP_LENGTHS[i] * step))
+            best_objective = objective(line[best], beta - self.STEP_LENGTHS[best] * step)
+            if not best_objective < current:
+                break
+            self.steps += 1
+            beta = beta - self.STEP_LENGTHS[best] * step
+            loss, _, g, h = self._step_sums(idx, beta, fit_intercept)
+            current = objective(loss, beta)
         self.beta = beta
         w = beta[:len(idx)] / self.sd[idx]
         w[self.constant[idx]] = 0.0

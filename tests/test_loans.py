@@ -99,3 +99,60 @@ def test_correlated_pairs_find_money_copies(spark, sf001, prepared):
     assert ("loan_amnt", "funded_amnt") in pairs and ("funded_amnt", "funded_amnt_inv") in pairs
     order = {c: i for i, c in enumerate(prepared.table.columns)}
     assert all(order[r.col_a] < order[r.col_b] and abs(r.r) > 0.9 for r in rows)
+
+
+def _numpy_elimination(x, y, features, keep):
+    """Single-machine recursive elimination with the same objective
+    (summed log-loss plus 0.5 |w|^2 on raw weights, free intercept), solved
+    by Newton steps with Armijo backtracking to a tight tolerance."""
+    mu = x.mean(0)
+    sd = x.std(0, ddof=1)
+    const = sd == 0
+    sd[const] = 1.0
+    z = (x - mu) / sd
+    z[:, const] = 0.0
+    remaining = list(range(len(features)))
+    dropped = []
+    b = np.zeros(len(remaining) + 1)
+    while len(remaining) > keep:
+        a = np.hstack([z[:, remaining], np.ones((len(z), 1))])
+        pen = np.r_[1.0 / sd[remaining] ** 2, 0.0]
+
+        def objective(v):
+            t = a @ v
+            return np.sum(np.logaddexp(0.0, t) - y * t) + 0.5 * np.sum(pen * v * v)
+
+        for _ in range(500):
+            p = 0.5 * (1.0 + np.tanh(0.5 * (a @ b)))
+            g = a.T @ (p - y) + pen * b
+            h = (a * (p * (1 - p))[:, None]).T @ a + np.diag(pen) + 1e-12 * np.eye(len(b))
+            d = np.linalg.solve(h, g)
+            if np.max(np.abs(d)) < 1e-9 * max(1.0, np.max(np.abs(b))):
+                b = b - d
+                break
+            t, f0 = 1.0, objective(b)
+            while objective(b - t * d) > f0 - 1e-4 * t * (g @ d) and t > 1e-12:
+                t *= 0.5
+            b = b - t * d
+        w = b[:-1] / sd[remaining]
+        w[const[remaining]] = 0.0
+        i = min(range(len(remaining)), key=lambda j: (abs(w[j]), j))
+        dropped.append(remaining[i])
+        kept = [j for j in range(len(remaining)) if j != i]
+        b = np.r_[b[kept], b[-1]]
+        remaining = [remaining[j] for j in kept]
+    rank = {features[i]: 1 for i in remaining}
+    for r, j in enumerate(reversed(dropped)):
+        rank[features[j]] = r + 2
+    return rank
+
+
+def test_rfe_ranking_matches_numpy_elimination(spark, data_root):
+    sf = data_root.rstrip("/") + "/sf0.001"
+    table = L.prepare_loans(read_table(spark, sf, "loans")).table
+    features = L.prepared_features(table)
+    pdf = table.toPandas()
+    expected = _numpy_elimination(pdf[features].to_numpy(float), pdf[L.LABEL].to_numpy(float), features, MD.RFE_KEEP)
+    got = {r.feature: (r["rank"], r.selected) for r in MD.rfe_ranking(spark, sf).collect()}
+    assert {f: v[0] for f, v in got.items()} == expected
+    assert all(sel == (rank == 1) for rank, sel in got.values())

@@ -245,6 +245,29 @@ def test_newton_fit_is_the_penalized_optimum(spark):
     assert np.abs(grad_w).max() < 1e-4 and abs((p - y).sum()) < 1e-6 and w[2] == 0.0
 
 
+def test_newton_fit_converges_on_nearly_separable_classes(spark):
+    from riskprep.operators.models import LogisticNewton
+
+    rng = np.random.default_rng(5)
+    n = 600
+    a = rng.normal(size=n) * 5000
+    b = rng.normal(size=n)
+    y = (a > 0).astype(float)
+    x = np.column_stack([a, b])
+    df = spark.createDataFrame([(float(r[0]), float(r[1]), float(t)) for r, t in zip(x, y)], "a double, b double, y double")
+    solver = LogisticNewton(df, ["a", "b"], "y")
+    try:
+        w, c = solver.fit(None, l2=1.0, tol=1e-10, max_iter=100)
+        steps = solver.steps
+    finally:
+        solver.close()
+    p = 0.5 * (1.0 + np.tanh(0.5 * (x @ w + c)))
+    assert steps < 100
+    assert np.abs(x[:, 1] @ (p - y) + w[1]) < 1e-6
+    assert np.abs(x[:, 0] @ (p - y) + w[0]) < 1e-6 * np.abs(x[:, 0]).sum()
+    assert abs((p - y).sum()) < 1e-6
+
+
 def test_forest_importance_finds_the_label_copy(spark):
     rng = np.random.default_rng(4)
     n = 600
