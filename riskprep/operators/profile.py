@@ -56,6 +56,38 @@ def null_summary(df: DataFrame, cols=None, key: str | None = None, by=None) -> D
     return long.select(*by_names, "s.column_name", "s.position", "rows", "s.nulls")
 
 
+def missingness_by_key_range(df: DataFrame, key: str, ranges: int = 20, cols=None) -> DataFrame:
+    """Where in the key space values are missing: ``key_range`` (1 ..
+    ``ranges``), ``range_start``, ``range_end`` (the inclusive key bounds of
+    the range), ``column_name``, ``rows`` (distinct keys in the range) and
+    ``null_share`` per range and column. Ranges split [min key, max key]
+    into equal widths; empty ranges give no rows, and a null key forms its
+    own range with null bounds. Rows of one key must be copies.
+
+    One small job finds the key bounds; the report itself is the one
+    shuffle of :func:`null_summary`, grouped by range."""
+    if ranges < 1:
+        raise ValueError("ranges must be at least 1")
+    lo, hi = df.agg(F.min(q(key)).cast("long"), F.max(q(key)).cast("long")).first()
+    if lo is None:
+        lo, span = 0, 1
+        bucket = "CAST(NULL AS INT)"
+    else:
+        span = hi - lo + 1
+        if span * ranges >= 1 << 63:
+            raise ValueError("key span too wide for 64-bit range arithmetic")
+        bucket = f"CAST((CAST({ident(key)} AS BIGINT) - {lo}L) * {ranges}L DIV {span}L AS INT) + 1"
+    s = null_summary(df, cols, key=key, by=[("key_range", bucket)])
+    return s.select(
+        F.col("key_range").cast("int").alias("key_range"),
+        (F.lit(lo) + F.expr(f"((CAST(key_range AS BIGINT) - 1) * {span}L + {ranges - 1}L) DIV {ranges}L")).alias("range_start"),
+        (F.lit(lo) + F.expr(f"(CAST(key_range AS BIGINT) * {span}L + {ranges - 1}L) DIV {ranges}L") - 1).alias("range_end"),
+        "column_name",
+        "rows",
+        (F.col("nulls") / F.col("rows")).alias("null_share"),
+    )
+
+
 def null_fractions(df: DataFrame, above: float = 0.2, key: str | None = None) -> DataFrame:
     """Columns whose missing share is strictly above ``above``, largest first:
     column_name, fraction, rank (ties by name)."""

@@ -88,14 +88,28 @@ def rfe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.rfe(t, L.prepared_features(t), L.LABEL, n_select=RFE_KEEP)
 
 
+def _survivors(ranks: DataFrame, feats) -> list[str]:
+    """Selected features of an elimination, in table order."""
+    chosen = {r["feature"] for r in ranks.where("selected").collect()}
+    return [f for f in feats if f in chosen]
+
+
+def pruned_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson r of every pair among the elimination survivors once the
+    eight known duplicates are removed: the second correlation check of the
+    selection, showing what redundancy is left in the final feature set."""
+    t = prepared(spark, data_dir).table
+    feats = L.prepared_features(t)
+    survivors = _survivors(SE.rfe(t, feats, L.LABEL, n_select=RFE_KEEP), feats)
+    return V.correlation_long(t, SE.prune_features(survivors, L.REDUNDANT_FEATURES))
+
+
 def feature_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elimination rank, pruning and forest importance of every feature."""
     t = prepared(spark, data_dir).table
     feats = L.prepared_features(t)
     ranks = SE.rfe(t, feats, L.LABEL, n_select=RFE_KEEP)
-    survivors = [r["feature"] for r in ranks.where("selected").collect()]
-    survivors = [f for f in feats if f in set(survivors)]
-    kept = SE.prune_features(survivors, L.REDUNDANT_FEATURES)
+    kept = SE.prune_features(_survivors(ranks, feats), L.REDUNDANT_FEATURES)
     imp = SE.cumulative_importance(
         SE.forest_importance(t, kept, L.LABEL, trees=10, seed=123).select("feature", "importance"))
     pruned = F.col("selected") & F.col("feature").isin(*L.REDUNDANT_FEATURES)

@@ -72,6 +72,18 @@ def missingness_by_issue_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+KEY_RANGES = 20
+
+
+def missingness_by_key_range(spark: SparkSession, data_dir: str, ranges: int = KEY_RANGES) -> DataFrame:
+    """Null share of every loan column per range of loan ids (20 equal-width
+    ranges between the smallest and largest id), over distinct loans: the
+    row-order view of missing values, where a band of rows loaded from one
+    older export shows as ranges with a column missing."""
+    df = normalize_nulls(loans(spark, data_dir))
+    return P.missingness_by_key_range(df, KEY, ranges)
+
+
 def profile_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per loan column: type, present values, missing share, distinct
     values, and whether it is constant or sparse."""

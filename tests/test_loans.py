@@ -156,3 +156,15 @@ def test_rfe_ranking_matches_numpy_elimination(spark, data_root):
     got = {r.feature: (r["rank"], r.selected) for r in MD.rfe_ranking(spark, sf).collect()}
     assert {f: v[0] for f, v in got.items()} == expected
     assert all(sel == (rank == 1) for rank, sel in got.values())
+
+    kept = [f for f in features if expected[f] == 1 and f not in L.REDUNDANT_FEATURES]
+    r = np.corrcoef(pdf[kept].to_numpy(float), rowvar=False)
+    pairs = {(row.col_a, row.col_b): row.r for row in MD.pruned_correlation_matrix(spark, sf).collect()}
+    assert len(pairs) == len(kept) * (len(kept) - 1) // 2
+    for i, a in enumerate(kept):
+        for j in range(i + 1, len(kept)):
+            want = r[i, j]
+            if np.isfinite(want):
+                assert pairs[(a, kept[j])] == pytest.approx(want, abs=1e-9)
+            else:
+                assert pairs[(a, kept[j])] is None

@@ -200,6 +200,33 @@ def test_pca_matches_numpy(spark):
         assert comps[np.argmax(np.abs(comps[:, j])), j] > 0
 
 
+def test_missingness_by_key_range_matches_brute_force(spark):
+    rows = [
+        (1, "a", None), (1, "a", None),          # a re-sent copy counts once
+        (2, None, 5.0), (3, "c", 1.0), (4, None, None),
+        (40, "x", 2.0), (41, None, 3.0),        # ids 5..39 leave empty ranges
+        (None, None, 1.0), (None, None, 1.0),   # null key: its own range
+    ]
+    df = spark.createDataFrame(rows, "id long, s string, v double")
+    got = {(r.key_range, r.column_name): (r.range_start, r.range_end, r.rows, r.null_share)
+           for r in P.missingness_by_key_range(df, "id", ranges=4).collect()}
+    lo, span, ranges = 1, 41, 4
+    distinct = {r[0]: r for r in rows}
+    expected = {}
+    for b in range(1, ranges + 1):
+        start = lo + math.ceil((b - 1) * span / ranges)
+        end = lo + math.ceil(b * span / ranges) - 1
+        members = [r for k, r in distinct.items() if k is not None and start <= k <= end]
+        for pos, name in enumerate(["id", "s", "v"]):
+            if members:
+                share = sum(r[pos] is None for r in members) / len(members)
+                expected[(b, name)] = (start, end, len(members), share)
+    expected.update({(None, "id"): (None, None, 1, 1.0), (None, "s"): (None, None, 1, 1.0),
+                     (None, "v"): (None, None, 1, 0.0)})
+    assert got == expected
+    assert {k[0] for k in got} == {1, 4, None}
+
+
 def test_correlation_constant_is_null(spark):
     df = spark.createDataFrame([(1.0, 5.0, 2.0), (2.0, 5.0, 4.1), (3.0, 5.0, 6.0)], "a double, k double, b double")
     out = {(r.col_a, r.col_b): r.r for r in V.correlation_long(df, ["a", "k", "b"]).collect()}
