@@ -32,6 +32,21 @@ def test_csv_round_trip_keeps_quotes_commas_and_nulls(spark):
     assert got[1].t is None and got[2].t == 3 and got[2].v is None
 
 
+def test_csv_parser_choice_follows_line_breaks_in_fields(spark):
+    from riskprep.sources.csv import has_multi_line_records
+
+    # Made-up one-column rows: a line-by-line parser would split the first
+    # field silently, since each half still has one field.
+    broken = write_csv(spark.createDataFrame([("p\nq",), ("say \"hi\"",)], "txt string"),
+                       tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv")
+    plain = write_csv(spark.createDataFrame([("a, b", 1), ("say \"hi\"", 2)], "txt string, n long"),
+                      tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv")
+    assert has_multi_line_records(spark, broken)
+    assert not has_multi_line_records(spark, plain)
+    assert sorted(r.txt for r in read_csv(spark, broken).collect()) == ["p\nq", "say \"hi\""]
+    assert {r.n: r.txt for r in read_csv(spark, plain).collect()} == {1: "a, b", 2: "say \"hi\""}
+
+
 def test_loans_csv_round_trip(spark, sf001):
     raw = read_table(spark, sf001, "loans")
     path = write_csv(raw, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/loans")
