@@ -230,8 +230,9 @@ class LogisticNewton:
         sd = np.array([s if s is not None and np.isfinite(s) else 0.0 for s in sds])
         self.constant = sd == 0
         self.sd = np.where(self.constant, 1.0, sd)
-        cols = [z_score(checked(c), m, s if not k else 0.0) for c, m, s, k in zip(self.features, self.mean, self.sd, self.constant)]
-        data = df.select(F.array(*cols).alias("x"), q(label).cast("double").alias("y"))
+        cols = [z_score(checked(c), m, s if not k else 0.0).alias(f"x{i}")
+                for i, (c, m, s, k) in enumerate(zip(self.features, self.mean, self.sd, self.constant))]
+        data = df.select(*cols, q(label).cast("double").alias("y"))
         self.data = sized_for_fitting(data, d).persist(StorageLevel.MEMORY_AND_DISK)
         self.n = self.data.count()
         self.d = d
@@ -258,7 +259,7 @@ class LogisticNewton:
             for pdf in it:
                 if not len(pdf):
                     continue
-                x = np.stack(pdf["x"].to_numpy())[:, idx]
+                x = pdf.iloc[:, idx].to_numpy(dtype=float)
                 if fit_intercept:
                     x = np.hstack([x, np.ones((len(x), 1))])
                 y = pdf["y"].to_numpy()

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskprep.functions.sql import ident
 from riskprep.operators.clean import q
 
 
@@ -71,14 +71,15 @@ def standardize_array(df: DataFrame, cols, out: str = "features", keep=(), ddof:
 def covariance(df: DataFrame, cols) -> np.ndarray:
     """Sample covariance matrix of ``cols``: one job for the means, one for
     the Gram matrix of centred rows (centring first keeps large-valued
-    columns such as identifiers from cancelling digits away)."""
+    columns such as identifiers from cancelling digits away). A null or NaN
+    fails the job."""
     cols = list(cols)
     d = len(cols)
-    row = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).collect()[0]
+    row = df.selectExpr("count(1) AS n", *[f"avg(CAST({ident(c)} AS DOUBLE)) AS m{i}" for i, c in enumerate(cols)]).collect()[0]
     n = row["n"]
-    centred = df.select(*[(q(c).cast("double") - F.lit(float(row[f"m{i}"] or 0.0))).alias(f"c{i}") for i, c in enumerate(cols)])
-    vec = assemble_vector(centred, [f"c{i}" for i in range(d)], "__v").select("__v")
-    return _gram(vec, d) / max(n - 1, 1)
+    means = np.array([float(row[f"m{i}"] or 0.0) for i in range(d)])
+    values = df.selectExpr(*[f"CAST({ident(c)} AS DOUBLE) AS c{i}" for i, c in enumerate(cols)])
+    return _gram(values, means) / max(n - 1, 1)
 
 
 def correlation_matrix(df: DataFrame, cols) -> np.ndarray:
@@ -131,25 +132,29 @@ def principal_components(df: DataFrame, cols, k: int) -> tuple[np.ndarray, np.nd
     return vecs, vals
 
 
-def _gram(vec: DataFrame, d: int) -> np.ndarray:
-    """X^T X of a vector column. Each partition multiplies its own rows in
-    NumPy (Arrow batches) and emits one d x d block; the blocks are summed
+def _gram(values: DataFrame, shift: np.ndarray) -> np.ndarray:
+    """(X - shift)^T (X - shift) over the double columns of ``values``. Each
+    partition multiplies its own rows in NumPy (plain Arrow columns, no
+    vector conversion) and emits one d x d block; the blocks are summed
     entry by entry with a grouped aggregate, so no task holds more than one
     block and the driver receives d * d numbers."""
     import pandas as pd
 
+    d = len(values.columns)
+
     def part(it):
         acc = np.zeros((d, d))
         for pdf in it:
             if len(pdf):
-                x = np.stack(pdf["a"].to_numpy())
+                x = pdf.to_numpy(dtype=float) - shift
+                if np.isnan(x).any():
+                    raise ValueError("null or NaN in a covariance input column")
                 acc += x.T @ x
         yield pd.DataFrame({"g": [acc.ravel().tolist()]})
 
     from riskprep.operators.models import sized_for_fitting
 
-    arr = sized_for_fitting(vec.select(vector_to_array("__v").alias("a")), d)
-    blocks = arr.mapInPandas(part, "g array<double>")
+    blocks = sized_for_fitting(values, d).mapInPandas(part, "g array<double>")
     sums = blocks.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("s")).collect()
     out = np.zeros(d * d)
     for r in sums:
