@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from riskprep.sources.tables import read_table, saved
 
@@ -96,7 +97,7 @@ def line_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
             .mapInPandas(_bitmaps, "doc_id long, text_key long, keep binary, n_dropped long"))
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _kept_lines(texts: pa.Array, bitmaps: pa.Array) -> pa.Array:
     out = []
     for text, bitmap in zip(texts, bitmaps, strict=True):
