@@ -96,7 +96,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     rows = _with_spans(docs, read_table(spark, data_dir, "benchmark"), WINDOW_WORDS, n_words=F.size(normalized_words(F.col("text"))))
     names = F.array_join(F.array_sort(F.transform(F.coalesce("items", F.array().cast("array<bigint>")), lambda x: x.cast("string"))), ",")
-    count = lambda name: F.coalesce(F.size(name), F.lit(0)).cast("long")
+    count = lambda name: F.coalesce(F.size(name), F.lit(0)).cast("long")
     return rows.select(
         F.col("own_id").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), count("hit").alias("n_hit"),
         count("items").alias("n_items"), F.sha2(names, 256).alias("items_sha256"), F.col("hit").isNotNull().alias("contaminated"))

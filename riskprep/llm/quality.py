@@ -62,7 +62,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def _rates(measured: DataFrame) -> DataFrame:
-    rate = lambda top, bottom: F.col(top) / F.greatest(F.col(bottom), F.lit(1))
+    rate = lambda top, bottom: F.col(top) / F.greatest(F.col(bottom), F.lit(1))
     return measured.select(
         "*", rate("n_symbols", "word_chars").alias("symbol_rate"), rate("n_dup_lines", "n_lines").alias("dup_line_rate"),
         rate("n_repeat_words", "n_words").alias("repeat_rate"), rate("word_chars", "n_words").alias("word_length"),
