@@ -90,7 +90,7 @@ class Vocabulary:
             shared = len(os.path.commonprefix((before, word)))
             del last[shared + 1 :]
             for end in range(shared + 1, len(word) + 1):
-                for size in range(min(self.longest, end), 0, -1):
+                for size in range(1, min(self.longest, end) + 1):
                     start = end - size
                     piece = word[start:end]
                     if (size == 1 or piece in self.ids) and (
