@@ -14,6 +14,7 @@ from riskprep.sources.tables import read_table, saved
 WINDOW_WORDS = 10
 MAX_BROADCAST_WINDOWS = 2_000_000
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -73,19 +74,20 @@ def _with_spans(docs: DataFrame, items: DataFrame, size: int, **own: Column) ->
 def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, max_share: float = 0.5) -> DataFrame:
     """``docs`` without benchmark text: hit words are cut, and a document of
     which more than ``max_share`` of the words are hit goes as a whole. The
-    words left in a cut document keep the characters around them.
+    words left in a cut document keep the characters that follow them.
 
     Rows without text, and all rows if the benchmark is empty, stay as they
     are. All columns are kept."""
     rows = _with_spans(docs, items, size)
     text = F.col("row.text")
     total = F.size(normalized_words(text))
-    # Pieces alternate: what precedes a word, then the word; both are rebuilt from the text itself.
-    pieces = F.regexp_extract_all(text, F.lit(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), F.lit(0))
-    tail = F.regexp_extract(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*\z", 0)
-    kept = F.array_join(F.array_except(F.transform(pieces, lambda p, i: F.struct(i, p)),
-                                       F.transform("hit", lambda i: F.struct(i, F.get(pieces, i))))["col2"], "")
-    cut = F.when(F.col("hit").isNull(), text).otherwise(F.concat(kept, tail))
+    # A piece is a word with the characters up to the next word.
+    pieces = F.regexp_extract_all(text, F.lit(rf"[^{_OTHER}]+[{_OTHER}]*"), F.lit(0))
+    head = F.regexp_extract(text, rf"\A[{_OTHER}]*", 0)
+    numbered = lambda i, piece: F.struct(i.cast("int").alias("i"), piece.alias("piece"))
+    gone = F.transform("hit", lambda i: numbered(i, F.get(pieces, i)))
+    kept = F.array_join(F.array_except(F.transform(pieces, lambda piece, i: numbered(i, piece)), gone)["piece"], "")
+    cut = F.when(F.col("hit").isNull(), text).otherwise(F.concat(head, kept))
     return (rows.where(F.col("hit").isNull() | (F.size("hit") <= max_share * total))
             .select(F.col("row").withField("text", cut).alias("row")).select("row.*"))
 

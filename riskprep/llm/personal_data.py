@@ -92,7 +92,7 @@ def example_spans(spark: SparkSession, count: int = EXAMPLES) -> DataFrame:
     no = {"email": ["meet (at) noon.then", "sold@ 5.00", "x@y.z##", "a (at) b.cd"],
           "ip": ["10:##:1#:2#", "00:1a:##:##:c4:##", "1:2:3:4", "a#:b#:c#:d#:e#:f#"],
           "card": ["2019-2020-2021-2022", "1990 1991 1992 1993", "1000.2000.3000.4000", "####-####-####-#"],
-          "phone": ["20##-0#-1#", "1#/0#/20##", "1#.0#.19##", "##-##-##", "12 34 56", "978-#-####-##", "10 200 3000"]}
+          "phone": ["20##-0#-1#", "1#/0#/20##", "1#.0#.19##", "##-##-##", "12 34 56", "978-#-####-##", "10 200 3000", "4### #### #### ####"]}
     cues = {"email": ["mail me: ", "contact "], "ip": ["client ip ", "login from host "], "card": ["card number ", "pay by visa "],
             "phone": ["call ", "phone: ", "tel. "]}
     value = " ".join(f"WHEN kind = '{k}' THEN IF(label = 1, {_pick('v', yes[k])}, {_pick('w', no[k])})" for k in KINDS)

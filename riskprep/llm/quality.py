@@ -109,20 +109,28 @@ def judge(rates: DataFrame, limits: DataFrame) -> DataFrame:
     return joined.withColumn("kept", ~F.col("base_failed") & ~over)
 
 
+def _figures(docs: DataFrame) -> DataFrame:
+    """The rates of each row of ``docs``, saved, with what tells rows apart:
+    id, language, source and ``text_key``, which is ``xxhash64(text)``."""
+    rates = _rates(measure(docs.select("doc_id", "text", "lang", "source")))
+    named = rates.select("row.doc_id", "row.lang", "row.source", F.xxhash64("row.text").alias("text_key"), "*").drop("row")
+    return saved(named, "quality-rates")
+
+
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the base rules and the adaptive limits
     of their language and source (null counts as a value). A null or empty
     text fails. Columns are unchanged."""
-    rates = _rates(measure(docs)).withColumns({"lang": F.col("row.lang"), "source": F.col("row.source")})
-    figures = saved(rates.drop("row"), "quality-rates")
-    return judge(rates, adaptive_limits(figures)).where("kept").select("row.*")
+    figures = _figures(docs)
+    good = judge(figures, adaptive_limits(figures)).where("kept").select("doc_id", "lang", "source", "text_key").alias("good")
+    same = F.xxhash64("docs.text") == F.col("good.text_key")
+    for name in ("doc_id", "lang", "source"):
+        same = same & F.col(f"docs.{name}").eqNullSafe(F.col(f"good.{name}"))
+    return docs.alias("docs").join(good, same, "left_semi")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of each document and whether it is kept."""
-    docs = read_table(spark, data_dir, "documents")
-    rates = _rates(measure(docs.select("doc_id", "text", "lang", "source"))).select(
-        "row.doc_id", "row.lang", "row.source", "*").drop("row")
-    figures = saved(rates, "quality-rates")
+    figures = _figures(read_table(spark, data_dir, "documents"))
     return judge(figures, adaptive_limits(figures)).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
