@@ -29,6 +29,7 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 ORDER_PAIRS = 20
 BLOCK_DOCS = 1000
+ID_BUCKETS = 2**20
 _ORDERS = np.random.default_rng(7).integers(1, 2**63, 2 * ORDER_PAIRS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -175,9 +176,13 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .where("blocks = 1 OR own <> other")
               .select(F.col("node").alias("doc_id"), "bin", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    # Rows of one id have to agree on a text here; equal rows may repeat.
+    # Texts of other documents stay where they are: candidates mark at most
+    # ID_BUCKETS buckets of ids, and a text in an unmarked bucket is no candidate.
+    bucket = lambda name: F.pmod(F.xxhash64(name), F.lit(ID_BUCKETS)).alias("bucket")
+    marked = clusters.select(bucket("node")).distinct()
+    near = texts.select("*", bucket("doc_id")).join(F.broadcast(marked), "bucket", "left_semi")
     blocks_schema = "doc_id long, bin long, low long, high long, shingles binary"
-    compared = texts.join(placed, "doc_id").mapInArrow(_cluster_sets(size), blocks_schema).where("length(shingles) > 0")
+    compared = near.join(placed, "doc_id").mapInArrow(_cluster_sets(size), blocks_schema).where("length(shingles) > 0")
     links = compared.groupBy("bin", "low", "high").applyInPandas(_links(percent), "a long, b long")
     components = connected_components(links).select(F.col("node").alias("first_id"), F.col("component"))
 
