@@ -1,39 +0,0 @@
-"""Column expressions shared by the operators: null tokens, numeric text,
-label maps and the logistic link. Everything here is a plain
-``pyspark.sql.Column`` so it stays inside whole-stage code generation."""
-
-from riskprep.functions.cleaning import (
-    NULL_TOKENS,
-    is_decimal_text,
-    normalize_nulls,
-    null_if_token,
-    parse_decimal,
-)
-from riskprep.functions.labels import (
-    BAD_STATUSES,
-    EMP_LENGTH_CODES,
-    GOOD_STATUSES,
-    GRADE_CODES,
-    STATUS_LABELS,
-    binarize_text_label,
-    lookup,
-    status_label,
-)
-from riskprep.functions.math import sigmoid
-
-__all__ = [
-    "NULL_TOKENS",
-    "BAD_STATUSES",
-    "EMP_LENGTH_CODES",
-    "GOOD_STATUSES",
-    "GRADE_CODES",
-    "STATUS_LABELS",
-    "binarize_text_label",
-    "is_decimal_text",
-    "lookup",
-    "normalize_nulls",
-    "null_if_token",
-    "parse_decimal",
-    "sigmoid",
-    "status_label",
-]

@@ -13,7 +13,7 @@ from riskprep.functions.sql import ident, text, text_list
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
 # An optional sign, digits, and an optional fractional part.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def null_if_token(col: Column) -> Column:

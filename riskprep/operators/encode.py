@@ -50,28 +50,22 @@ def dummy_name(col: str, value: str) -> str:
     return f"{col}_{value}".replace(" ", "_")
 
 
-def fit_categories(df: DataFrame, cols, max_values: int = 1000) -> dict[str, list[str]]:
+def fit_categories(df: DataFrame, cols) -> dict[str, list[str]]:
     """Sorted distinct non-null values of each column.
 
     One job: the columns are unpivoted to (column, value) pairs, deduplicated
-    with a map-side partial aggregate, and only the distinct pairs return.
-    A column with more than ``max_values`` values is an error, because one
-    indicator per value would not be a sensible table at that point."""
+    with a map-side partial aggregate, and only the distinct pairs return:
+    one for each indicator column to be made."""
     cols = list(cols)
     if not cols:
         return {}
     structs = ", ".join(f"named_struct('column', {text(c)}, 'value', CAST({ident(c)} AS STRING))" for c in cols)
     pairs = df.selectExpr(f"explode(array({structs})) AS p").selectExpr("p.column", "p.value").where("value IS NOT NULL").distinct()
-    limit = max_values * len(cols) + 1
-    rows = pairs.limit(limit).collect()
-    if len(rows) >= limit:
-        raise ValueError(f"more than {max_values} values in a one-hot column")
+    rows = pairs.collect()
     out: dict[str, list[str]] = {c: [] for c in cols}
     for r in rows:
         out[r["column"]].append(r["value"])
     for c in cols:
-        if len(out[c]) > max_values:
-            raise ValueError(f"{c} has more than {max_values} values")
         out[c].sort()
         names = [dummy_name(c, v) for v in out[c]]
         if len(set(n.lower() for n in names)) != len(names):
@@ -95,6 +89,6 @@ def apply_one_hot(df: DataFrame, categories: dict[str, list[str]], drop_source:
     return df.selectExpr(*keep, *dummies)
 
 
-def one_hot(df: DataFrame, cols, drop_source: bool = True, max_values: int = 1000) -> DataFrame:
+def one_hot(df: DataFrame, cols, drop_source: bool = True) -> DataFrame:
     """Fit the values of ``cols`` and expand each into indicator columns."""
-    return apply_one_hot(df, fit_categories(df, cols, max_values), drop_source)
+    return apply_one_hot(df, fit_categories(df, cols), drop_source)

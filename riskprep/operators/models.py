@@ -6,8 +6,6 @@ holds only coefficients. Gradient descent is one aggregate per step."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.sql import DataFrame
@@ -18,31 +16,13 @@ from riskprep.operators.clean import q
 from riskprep.operators.vectors import assemble_vector, checked, moments, z_score
 
 
-# Iterative fits read their input once per step, so per-task overhead adds
-# up; inputs are coalesced to partitions of about this many bytes of
-# doubles, which still gives thousands of tasks on a large table.
-FIT_PARTITION_BYTES = 128 * 1024 * 1024
-# Tree building does far more work per row and pass, so it keeps more,
-# smaller partitions to stay parallel.
-TREE_PARTITION_BYTES = 8 * 1024 * 1024
-
-
-def sized_for_fitting(df: DataFrame, width: int, target_bytes: int = FIT_PARTITION_BYTES) -> DataFrame:
-    """``df`` coalesced (no shuffle) to about ``target_bytes`` of ``width``
-    doubles per partition, never to more partitions than it has."""
-    current = df.rdd.getNumPartitions()
-    n = df.count()
-    parts = max(1, min(current, math.ceil(n * 8 * (width + 1) / target_bytes)))
-    return df.coalesce(parts) if parts < current else df
-
-
 def train_logistic(df: DataFrame, features, label: str, fit_intercept: bool = False, reg: float = 0.0,
                    max_iter: int = 100, tol: float = 1e-6, standardization: bool = False):
     """Binary logistic regression by L-BFGS on the raw features. Returns the
     fitted ``LogisticRegressionModel``; ``reg`` is Spark's regParam (L2,
     intercept not penalized)."""
     features = list(features)
-    data = sized_for_fitting(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), len(features))
+    data = df.select(*[q(c) for c in features], q(label).cast("double").alias("__y"))
     data = assemble_vector(data, features, "__x")
     lr = LogisticRegression(featuresCol="__x", labelCol="__y", fitIntercept=fit_intercept, regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, tol=tol, standardization=standardization,
@@ -85,7 +65,7 @@ def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500
     features = list(features)
     d = len(features)
     data = df.select(F.array(*[checked(c) for c in features]).alias("x"), q(label).cast("double").alias("y"))
-    data = sized_for_fitting(data, d).persist(StorageLevel.MEMORY_AND_DISK)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w = np.zeros(d)
         steps = 0
@@ -123,8 +103,7 @@ def train_forest(df: DataFrame, features, label: str, trees: int = 100, max_dept
                  subset: str = "sqrt", seed: int = 0, impurity: str = "gini"):
     """Random forest classifier with every feature continuous."""
     features = list(features)
-    data = sized_for_fitting(df.select(*[q(c) for c in features], q(label).cast("double").alias("__y")), len(features),
-                             TREE_PARTITION_BYTES)
+    data = df.select(*[q(c) for c in features], q(label).cast("double").alias("__y"))
     data = assemble_vector(data, features, "__x")
     rf = RandomForestClassifier(featuresCol="__x", labelCol="__y", numTrees=trees, maxDepth=max_depth,
                                 maxBins=max_bins, impurity=impurity, featureSubsetStrategy=subset, seed=seed)
@@ -144,48 +123,28 @@ def linear_score(df: DataFrame, weights: dict[str, float], intercept: float = 0.
     return z
 
 
-# Coefficient tables up to this many rows are applied as literals in one
-# projection; larger ones go through a keyed join instead.
-MAX_LITERAL_WEIGHTS = 20_000
-
-
 def score_with_weights(df: DataFrame, weights: DataFrame, key: str, keep=(), intercept_name: str = "(intercept)") -> DataFrame:
     """Score each row with each model of a (model, feature, weight) table:
     probability = sigmoid(intercept + sum of weight x feature), prediction
     = probability > 0.5. Output: key, model, probability, prediction, keep...
 
-    A small table (checked by count) is turned into literal expressions,
-    one column per model, then exploded: no shuffle of the data. A large
-    one is joined: rows are unpivoted to (key, feature, value), joined on
-    feature and summed per (key, model)."""
-    n = weights.limit(MAX_LITERAL_WEIGHTS + 1).count()
-    keep = list(keep)
-    if n <= MAX_LITERAL_WEIGHTS:
-        rows = weights.select("model", "feature", "weight").collect()
-        models: dict[str, dict[str, float]] = {}
-        for r in rows:
-            models.setdefault(r["model"], {})[r["feature"]] = r["weight"]
-        structs = []
-        for m in sorted(models):
-            ws = dict(models[m])
-            b = ws.pop(intercept_name, 0.0)
-            missing = [f for f in ws if f not in df.columns]
-            if missing:
-                raise ValueError(f"model {m} needs columns the table lacks: {missing}")
-            structs.append(F.struct(F.lit(m).alias("model"), sigmoid(linear_score(df, ws, b)).alias("probability")))
-        if not structs:
-            return df.sparkSession.createDataFrame([], f"{key} bigint, model string, probability double, prediction int")
-        out = df.select(q(key), *[q(k) for k in keep], F.explode(F.array(*structs)).alias("s"))
-        out = out.select(q(key), "s.model", "s.probability", *[q(k) for k in keep])
-    else:
-        feats = [f for f in df.columns if f != key and f not in keep]
-        long = df.select(q(key), F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), q(f).cast("double").alias("value")) for f in feats])).alias("p")).select(key, "p.*")
-        terms = long.join(weights.where(F.col("feature") != intercept_name), "feature")
-        z = terms.groupBy(key, "model").agg(F.sum(F.col("value") * F.col("weight")).alias("z"))
-        b = weights.where(F.col("feature") == intercept_name).select("model", F.col("weight").alias("b"))
-        out = z.join(b, "model", "left").select(key, "model", sigmoid(F.col("z") + F.coalesce("b", F.lit(0.0))).alias("probability"))
-        if keep:
-            out = out.join(df.select(q(key), *[q(k) for k in keep]), key)
+    Each model becomes one row with its weights in feature order, which meets
+    every row of ``df``. A null feature that a model uses gives a null
+    probability; a model without an intercept has 0; a feature that ``df``
+    lacks is an error."""
+    used = [r["feature"] for r in weights.select("feature").distinct().collect() if r["feature"] != intercept_name]
+    missing = sorted(set(used) - set(df.columns))
+    if missing:
+        raise ValueError(f"the models need columns the table lacks: {missing}")
+    features = [f for f in df.columns if f in used]
+    pick = lambda name: F.max(F.when(F.col("feature") == name, F.col("weight").cast("double")))
+    models = weights.groupBy("model").agg(
+        F.coalesce(pick(intercept_name), F.lit(0.0)).alias("__b"),
+        F.array(*map(pick, features)).cast("array<double>").alias("__w"))
+    rows = df.select(q(key), *map(q, keep), F.array(*(q(f).cast("double") for f in features)).cast("array<double>").alias("__x"))
+    terms = F.zip_with("__x", "__w", lambda x, w: F.when(w.isNull(), 0.0).otherwise(x * w))
+    score = F.aggregate(terms, F.col("__b"), lambda total, term: total + term)
+    out = rows.join(models).select(q(key), "model", sigmoid(score).alias("probability"), *map(q, keep))
     return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
 
@@ -233,7 +192,7 @@ class LogisticNewton:
         cols = [z_score(checked(c), m, s if not k else 0.0).alias(f"x{i}")
                 for i, (c, m, s, k) in enumerate(zip(self.features, self.mean, self.sd, self.constant))]
         data = df.select(*cols, q(label).cast("double").alias("y"))
-        self.data = sized_for_fitting(data, d).persist(StorageLevel.MEMORY_AND_DISK)
+        self.data = data.persist(StorageLevel.MEMORY_AND_DISK)
         self.n = self.data.count()
         self.d = d
 

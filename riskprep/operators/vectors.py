@@ -152,9 +152,8 @@ def _gram(values: DataFrame, shift: np.ndarray) -> np.ndarray:
                 acc += x.T @ x
         yield pd.DataFrame({"g": [acc.ravel().tolist()]})
 
-    from riskprep.operators.models import sized_for_fitting
 
-    blocks = sized_for_fitting(values, d).mapInPandas(part, "g array<double>")
+    blocks = values.mapInPandas(part, "g array<double>")
     sums = blocks.select(F.posexplode("g").alias("pos", "v")).groupBy("pos").agg(F.sum("v").alias("s")).collect()
     out = np.zeros(d * d)
     for r in sums:

@@ -97,13 +97,11 @@ def evaluate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_prediction_pairs(spark: SparkSession, data_dir: str, model: str = "rf_100") -> DataFrame:
     """Writes '(prediction,label)' text lines for one model's scored rows to
-    a fresh folder and returns the lines read back. A row whose stored
-    prediction is missing takes it from its score (1 when above 0.5), so
-    every line is a pair of numbers."""
+    a fresh folder and returns the lines read back. A row without a stored
+    prediction leaves its place empty, as in the prediction CSV."""
     s = labelled_scores(spark, data_dir).where(F.col("model") == model)
-    pred = F.coalesce(F.col("predicted"), (F.col("score") > 0.5).cast("int"))
-    lines = s.select(F.format_string("(%s,%s)", pred.cast("double").cast("string"),
-                                     F.col("label").cast("double").cast("string")).alias("value"))
+    number = lambda name: F.coalesce(F.col(name).cast("double").cast("string"), F.lit(""))
+    lines = s.select(F.format_string("(%s,%s)", number("predicted"), number("label")).alias("value"))
     path = new_output_dir(spark, "prediction-pairs")
     lines.write.text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
@@ -210,7 +208,7 @@ SELECT model, 'weighted', sum(support)::BIGINT,
 FROM f GROUP BY model"""
 
 WRITE_PREDICTION_PAIRS_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL}
-SELECT '(' || coalesce(predicted, (score > 0.5)::INTEGER)::DOUBLE::VARCHAR || ',' || label::DOUBLE::VARCHAR || ')' AS line
+SELECT '(' || coalesce(predicted::DOUBLE::VARCHAR, '') || ',' || label::DOUBLE::VARCHAR || ')' AS line
 FROM scored WHERE model = 'rf_100'"""
 
 EVALUATE_SCORES_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from riskprep.functions.cleaning import normalize_nulls, parse_decimal
-from riskprep.functions.math import sigmoid
+from riskprep.operators.models import score_with_weights
 from riskprep.plans import loans as L
 
 # Indicator features of the deployed model and the text each one tests.
@@ -36,10 +36,6 @@ INDICATOR_TESTS = {
     "pymnt_plan_n": ("pymnt_plan", "n"),
 }
 
-# Coefficient tables larger than this are not turned into literals.
-MAX_WEIGHT_ROWS = 20_000
-
-
 @dataclass
 class StreamRun:
     query: StreamingQuery
@@ -97,43 +93,22 @@ def run_status_counts(spark: SparkSession, source: str, schema: StructType, outp
     return StreamRun(writer.start(), output, checkpoint)
 
 
-def _model_weights(weights: DataFrame) -> dict[str, dict[str, float]]:
-    n = weights.limit(MAX_WEIGHT_ROWS + 1).count()
-    if n > MAX_WEIGHT_ROWS:
-        raise ValueError(f"more than {MAX_WEIGHT_ROWS} coefficient rows; not a deployed logistic model table")
-    models: dict[str, dict[str, float]] = {}
-    for r in weights.select("model", "feature", "weight").collect():
-        models.setdefault(r["model"], {})[r["feature"]] = r["weight"]
-    return models
-
-
 def score_stream(stream: DataFrame, weights: DataFrame) -> DataFrame:
     """Probability and prediction per (loan, model) from stored logistic
     coefficients, on features taken straight from the export: amounts as
     stored, the rate text parsed, indicators tested against their text. A
-    missing feature or an unparsable rate gives a null probability."""
-    models = _model_weights(weights)
+    missing amount or an unparsable rate gives a null probability."""
     d = normalize_nulls(stream).dropDuplicates([L.KEY])
     feats = {}
     for f in L.MODEL_FEATURES:
         if f in INDICATOR_TESTS:
             col, text = INDICATOR_TESTS[f]
-            feats[f] = F.when(F.col(col).isNull(), None).otherwise((F.col(col) == F.lit(text)).cast("double"))
+            feats[f] = F.col(col).eqNullSafe(F.lit(text)).cast("double")
         elif f == "int_rate":
             feats[f] = parse_decimal(F.col(f))
         else:
             feats[f] = F.col(f).cast("double")
-    structs = []
-    for m in sorted(models):
-        ws = dict(models[m])
-        z = F.lit(float(ws.pop("(intercept)", 0.0)))
-        for f, w in ws.items():
-            if f not in feats:
-                raise ValueError(f"model {m} uses {f}, which the stream does not provide")
-            z = z + feats[f] * F.lit(float(w))
-        structs.append(F.struct(F.lit(m).alias("model"), sigmoid(z).alias("probability")))
-    out = d.select(L.KEY, F.explode(F.array(*structs)).alias("s")).select(L.KEY, "s.model", "s.probability")
-    return out.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+    return score_with_weights(d.select(L.KEY, *(c.alias(f) for f, c in feats.items())), weights, L.KEY)
 
 
 def run_scoring(spark: SparkSession, source: str, schema: StructType, weights: DataFrame, output: str,
