@@ -8,18 +8,24 @@ similarity 0.85 fail to become candidates with a chance below 1e-11, and
 sharing only a common phrase is rarely enough to become one.
 
 Documents with equal sets are joined before any comparison. Candidates are
-gathered into clusters, and every pair within a cluster is compared exactly,
-in blocks of bounded size; a block reports one link per document, not all its
-pairs."""
+gathered into clusters and compared exactly, in blocks of bounded size; a block
+reports one link per document, not all its pairs.
+
+A cluster larger than a block is not compared block by block. About ``ANCHORS``
+of its documents go into each of its blocks, and a document similar to an
+anchor is at home there. Jaccard distance obeys the triangle inequality, so only
+documents within twice the allowed distance of an anchor can be linked with
+those at home there. Such documents are compared with them, and documents
+without a home with each other; no other pair can be a link."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprep.llm.hashing import hash_words, mix, signed, text_slices, window_hashes
@@ -29,6 +35,7 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 85
 ORDER_PAIRS = 20
 BLOCK_DOCS = 1000
+ANCHORS = 64
 ID_BUCKETS = 2**20
 _ORDERS = np.random.default_rng(7).integers(1, 2**63, 2 * ORDER_PAIRS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -98,24 +105,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def linked_groups(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
-    """For each set the number of the first set that it is linked with,
-    directly or through others. Intersections are counted through a list of
-    the holders of each value, so unrelated sets cost nothing."""
+def overlap_counter(sets: list[np.ndarray]) -> Callable[[int], np.ndarray]:
+    """A function from the number of a set to the sizes of its intersections
+    with all ``sets``. They are counted through a list of the holders of each
+    value, so unrelated sets cost nothing."""
     sizes = np.array([len(s) for s in sets])
-    label = np.arange(len(sets))
     _, token = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(label, sizes)
     order = np.argsort(token, kind="stable")
-    holders = owner[order]
+    holders = np.repeat(np.arange(len(sets)), sizes)[order]
     begin = np.searchsorted(token[order], np.arange(token.max() + 2))
     first = np.cumsum(sizes) - sizes
-    for i in range(len(sets)):
+
+    def shared(i: int) -> np.ndarray:
         mine = token[first[i] : first[i] + sizes[i]]
-        mine = mine[begin[mine + 1] - begin[mine] > 1]
         spans = begin[mine + 1] - begin[mine]
         at = np.repeat(begin[mine] - (np.cumsum(spans) - spans), spans) + np.arange(spans.sum())
-        shared = np.bincount(holders[at], minlength=len(sets))
+        return np.bincount(holders[at], minlength=len(sets))
+
+    return shared
+
+
+def linked_groups(sets: list[np.ndarray], percent: int = MIN_PERCENT) -> np.ndarray:
+    """For each set the number of the first set that it is linked with,
+    directly or through others."""
+    sizes = np.array([len(s) for s in sets])
+    label = np.arange(len(sets))
+    overlaps = overlap_counter(sets)
+    for i in range(len(sets)):
+        shared = overlaps(i)
         linked = (shared > 0) & (100 * shared >= percent * (sizes[i] + sizes - shared))
         groups = np.unique(np.append(label[linked], label[i]))
         if len(groups) > 1:
@@ -128,9 +145,7 @@ def _cluster_sets(size: int):
         for batch in batches:
             for part in text_slices(batch):
                 sets = [signed(s).tobytes() for s in _shingle_sets(part.column("text"), size)]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in ("doc_id", "bin", "low", "high")), pa.array(sets, pa.binary())],
-                    names=["doc_id", "bin", "low", "high", "shingles"])
+                yield part.drop_columns(["text"]).append_column("shingles", pa.array(sets, pa.binary()))
 
     return run
 
@@ -140,11 +155,68 @@ def _links(percent: int):
         frame = frame.sort_values("doc_id")
         ids = frame["doc_id"].to_numpy()
         label = linked_groups([np.frombuffer(s, np.int64) for s in frame["shingles"]], percent)
-        return pd.DataFrame({"a": ids, "b": ids[label]})[ids != ids[label]]
+        return pd.DataFrame({"a": ids, "b": ids[label], "kind": "link"})[ids != ids[label]]
+
+    return run
+
+
+def _anchored_links(percent: int):
+    """The links within a block. For a block of a split cluster also, for each
+    of its own documents, the first anchor similar to it (``home``), or the
+    cluster if there is none (``left``), and the anchors whose documents it may
+    still be linked with (``close``)."""
+    def run(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("doc_id", ignore_index=True)
+        ids = frame["doc_id"].to_numpy()
+        sets = [np.frombuffer(s, np.int64) for s in frame["shingles"]]
+        label = linked_groups(sets, percent)
+        found = [pd.DataFrame({"a": ids, "b": ids[label], "kind": "link"})[ids != ids[label]]]
+        if frame["split"].iloc[0]:
+            sizes = np.array([len(s) for s in sets])
+            overlaps = overlap_counter(sets)
+            homeless = ~frame["copy"].to_numpy()
+            own = homeless.copy()
+            for i in np.flatnonzero(frame["anchor"]):
+                shared = overlaps(i)
+                union = sizes[i] + sizes - shared
+                linked = 100 * shared >= percent * union
+                close = own & (label != label[i]) & (100 * shared >= (2 * percent - 100) * union)
+                found.append(pd.DataFrame({"a": ids[homeless & linked], "b": ids[i], "kind": "home"}))
+                found.append(pd.DataFrame({"a": ids[close], "b": ids[i], "kind": "close"}))
+                homeless &= ~linked
+            found.append(pd.DataFrame({"a": ids[homeless], "b": frame["bin"].iloc[0], "kind": "left"}))
+        return pd.concat(found)
 
     return run
 
 
+def _slot(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def _slots(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+
+
+def _remaining_pairs(found: DataFrame) -> DataFrame:
+    """(doc_id, kind, bin, low, high): groups of at most two blocks, in which
+    all documents meet that may be linked but were not compared yet."""
+    rows = found.where("kind <> 'link'").select(F.col("a").alias("doc_id"), F.col("b").alias("bin"), "kind").distinct()
+    blocks = lambda kind: F.ceil(F.count_if(F.col("kind") == kind) / BLOCK_DOCS).alias(kind)
+    around = rows.where("kind <> 'left'")
+    sizes = around.groupBy("bin").agg(blocks("home"), blocks("close")).where("home > 0 AND close > 0")
+    home = F.col("kind") == "home"
+    around = (around.join(sizes, "bin")
+              .withColumn("low", F.explode(F.when(home, F.array(_slot("home"))).otherwise(_slots("home"))))
+              .withColumn("high", F.explode(F.when(home, _slots("close")).otherwise(F.array(_slot("close")))))
+              .select("doc_id", F.lit("close").alias("kind"), "bin", "low", "high"))
+    left = rows.where("kind = 'left'")
+    left = (left.join(left.groupBy("bin").agg(blocks("left")), "bin")
+            .withColumn("own", _slot("left")).withColumn("other", F.explode(_slots("left"))).where("left = 1 OR own <> other")
+            .select("doc_id", "kind", "bin", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    return around.union(left)
+
+
 def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of ``docs``. Two
     documents are linked when their sets of ``size``-word shingles have
@@ -169,21 +241,27 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("docs"))
     bins = F.lit(max(1, clusters.count() // BLOCK_DOCS))
-    blocks = F.ceil(F.col("docs") / BLOCK_DOCS)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    placed = (clusters.join(sizes, "component").withColumn("blocks", blocks).withColumn("own", own)
-              .withColumn("bin", F.when(F.col("blocks") == 1, -1 - F.pmod(F.xxhash64("component"), bins)).otherwise(F.col("component")))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .where("blocks = 1 OR own <> other")
-              .select(F.col("node").alias("doc_id"), "bin", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
+    split = F.col("docs") > BLOCK_DOCS
+    anchor = split & (F.pmod(F.xxhash64("doc_id", F.lit("anchor")), F.col("docs")) < ANCHORS)
+    placed = (clusters.withColumnRenamed("node", "doc_id").join(sizes, "component")
+              .withColumn("blocks", F.ceil(F.col("docs") / BLOCK_DOCS)).withColumn("own", _slot("blocks"))
+              .withColumn("split", split).withColumn("anchor", anchor)
+              .withColumn("bin", F.when(split, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), bins)))
+              .withColumn("block", F.explode(F.when(F.col("anchor"), _slots("blocks")).otherwise(F.array("own"))))
+              .select("doc_id", "split", "bin", "block", "anchor", (F.col("block") != F.col("own")).alias("copy")))
     # Texts of other documents stay where they are: candidates mark at most
     # ID_BUCKETS buckets of ids, and a text in an unmarked bucket is no candidate.
     bucket = lambda name: F.pmod(F.xxhash64(name), F.lit(ID_BUCKETS)).alias("bucket")
     marked = clusters.select(bucket("node")).distinct()
     near = texts.select("*", bucket("doc_id")).join(F.broadcast(marked), "bucket", "left_semi")
-    blocks_schema = "doc_id long, bin long, low long, high long, shingles binary"
-    compared = near.join(placed, "doc_id").mapInArrow(_cluster_sets(size), blocks_schema).where("length(shingles) > 0")
-    links = compared.groupBy("bin", "low", "high").applyInPandas(_links(percent), "a long, b long")
+    sets_schema = "doc_id long, split boolean, bin long, block long, anchor boolean, copy boolean, shingles binary"
+    compared = near.drop("bucket").join(placed, "doc_id").select("doc_id", "text", *placed.columns[1:])
+    compared = saved(compared.mapInArrow(_cluster_sets(size), sets_schema).where("length(shingles) > 0"), "candidate-sets")
+    links_schema = "a long, b long, kind string"
+    found = saved(compared.groupBy("split", "bin", "block").applyInPandas(_anchored_links(percent), links_schema), "block-links")
+    rest = compared.where("split AND NOT copy").select("doc_id", "shingles").join(_remaining_pairs(found), "doc_id")
+    rest = rest.groupBy("kind", "bin", "low", "high").applyInPandas(_links(percent), links_schema)
+    links = found.where("kind IN ('link', 'home')").union(rest).select("a", "b")
     components = connected_components(links).select(F.col("node").alias("first_id"), F.col("component"))
 
     first = classes.select(*same, "first_id").join(components, "first_id", "left")

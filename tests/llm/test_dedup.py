@@ -122,13 +122,17 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert _sorted(near_duplicates.near_duplicates(docs).collect()) == _sorted(expected)
 
 
-def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
-    """A chain in which each text differs a little from the one before."""
+@pytest.mark.parametrize("anchors", [0, 3, 64])
+def test_large_clusters_are_split_without_losing_links(spark, monkeypatch, anchors):
+    """Two chains in which each text differs a little from the one before; the
+    step between the chains is just too large for a link."""
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 10)
+    monkeypatch.setattr(near_duplicates, "ANCHORS", anchors)
     words = [f"v{i}" for i in range(400)]
-    texts = [(i, " ".join(words[2 * i:2 * i + 120])) for i in range(60)]
+    starts = [2 * i + 8 * (i >= 40) for i in range(70)]
+    texts = [(i, " ".join(words[at:at + 120])) for i, at in enumerate(starts)]
     found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
-    assert {r.component_id for r in found} == {0}
+    assert {r.doc_id: r.component_id for r in found} == {i: 40 * (i >= 40) for i in range(70)}
 
 
 def test_components_of_a_long_path(spark):
