@@ -2,10 +2,10 @@
 
 Each global order ranks all shingles by a scrambled hash of their own. Similar
 sets tend to begin with the same shingle under any order, so two documents are
-candidates when they share that prefix under two orders at once; this is
-repeated with fresh pairs of orders. With 20 pairs, two sets of Jaccard
-similarity 0.85 fail to become candidates with a chance below 1e-11, and
-sharing only a common phrase is rarely enough to become one.
+candidates when they share that prefix under four orders at once; this is
+repeated with fresh orders. With 32 repeats, two sets of Jaccard similarity
+0.85 fail to become candidates with a chance below 1e-10, while sets of
+similarity 0.3 become one in a quarter of the cases and those of 0.1 in 0.3%.
 
 Documents with equal sets are joined before any comparison. Candidates are
 gathered into clusters and compared exactly, in blocks of bounded size; a block
@@ -15,8 +15,9 @@ A cluster larger than a block is not compared block by block. About ``ANCHORS``
 of its documents go into each of its blocks, and a document similar to an
 anchor is at home there. Jaccard distance obeys the triangle inequality, so only
 documents within twice the allowed distance of an anchor can be linked with
-those at home there. Such documents are compared with them, and documents
-without a home with each other; no other pair can be a link."""
+those at home there. Such documents are compared with them. Documents without a
+home are compared with each other where they share a prefix, so the work for
+one of them does not grow with its cluster."""
 
 from __future__ import annotations
 
@@ -33,11 +34,12 @@ from riskprep.sources.tables import read_table, saved
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
-ORDER_PAIRS = 20
+FILTERS = 32
+ORDERS = 4
 BLOCK_DOCS = 1000
 ANCHORS = 64
 ID_BUCKETS = 2**20
-_ORDERS = np.random.default_rng(7).integers(1, 2**63, 2 * ORDER_PAIRS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_ORDERS = np.random.default_rng(7).integers(1, 2**63, (FILTERS, ORDERS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -61,15 +63,17 @@ def _set_rows(size: int):
                 values = np.concatenate(sets)
                 starts = (np.cumsum(counts) - counts)[full]
                 sums = np.zeros((2, len(sets)), np.uint64)
-                prefix = np.zeros((ORDER_PAIRS, len(sets)), np.uint64)
+                prefix = np.zeros((FILTERS, len(sets)), np.uint64)
                 if len(starts):
                     sums[0, full] = np.add.reduceat(mix(values), starts)
-                    sums[1, full] = np.add.reduceat(mix(values ^ _ORDERS[0]), starts)
-                    for k in range(ORDER_PAIRS):
-                        a, b = (np.minimum.reduceat(mix_order(values, o), starts) for o in _ORDERS[2 * k : 2 * k + 2])
-                        prefix[k, full] = mix(a + mix(b) + np.uint64(k))
+                    sums[1, full] = np.add.reduceat(mix(values ^ _ORDERS[0, 0]), starts)
+                    for k, orders in enumerate(_ORDERS):
+                        key = np.full(len(starts), k, np.uint64)
+                        for order in orders:
+                            key = mix(key + np.minimum.reduceat(mix_order(values, order), starts))
+                        prefix[k, full] = key
                 keys = pa.ListArray.from_arrays(
-                    np.arange(0, ORDER_PAIRS * len(sets) + 1, ORDER_PAIRS, dtype=np.int32), pa.array(signed(prefix.T).reshape(-1)))
+                    np.arange(0, FILTERS * len(sets) + 1, FILTERS, dtype=np.int32), pa.array(signed(prefix.T).reshape(-1)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(signed(sums[0])), pa.array(signed(sums[1])), keys],
                     names=["doc_id", "n_shingles", "set_a", "set_b", "prefixes"])
@@ -198,9 +202,10 @@ def _slots(blocks: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
 
 
-def _remaining_pairs(found: DataFrame) -> DataFrame:
+def _remaining_pairs(found: DataFrame, prefixes: DataFrame) -> DataFrame:
     """(doc_id, kind, bin, low, high): groups of at most two blocks, in which
-    all documents meet that may be linked but were not compared yet."""
+    all documents meet that may be linked but were not compared yet.
+    ``prefixes`` (doc_id, key) tells which documents share a prefix."""
     rows = found.where("kind <> 'link'").select(F.col("a").alias("doc_id"), F.col("b").alias("bin"), "kind").distinct()
     blocks = lambda kind: F.ceil(F.count_if(F.col("kind") == kind) / BLOCK_DOCS).alias(kind)
     around = rows.where("kind <> 'left'")
@@ -210,8 +215,8 @@ def _remaining_pairs(found: DataFrame) -> DataFrame:
               .withColumn("low", F.explode(F.when(home, F.array(_slot("home"))).otherwise(_slots("home"))))
               .withColumn("high", F.explode(F.when(home, _slots("close")).otherwise(F.array(_slot("close")))))
               .select("doc_id", F.lit("close").alias("kind"), "bin", "low", "high"))
-    left = rows.where("kind = 'left'")
-    left = (left.join(left.groupBy("bin").agg(blocks("left")), "bin")
+    left = rows.where("kind = 'left'").select("doc_id", "kind").join(prefixes, "doc_id").withColumnRenamed("key", "bin")
+    left = (left.join(left.groupBy("bin").agg(F.count("*").alias("docs"), blocks("left")).where("docs > 1"), "bin")
             .withColumn("own", _slot("left")).withColumn("other", F.explode(_slots("left"))).where("left = 1 OR own <> other")
             .select("doc_id", "kind", "bin", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
     return around.union(left)
@@ -236,7 +241,8 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
 
     keys = classes.select("first_id", F.explode("prefixes").alias("key"))
     shared = keys.groupBy("key").agg(F.min("first_id").alias("low"), F.max("first_id").alias("high")).where("low < high")
-    clusters = connected_components(keys.join(shared, "key").select(F.col("first_id").alias("a"), F.col("low").alias("b")))
+    prefixes = saved(keys.join(shared, "key").select(F.col("first_id").alias("doc_id"), "key", "low"), "shared-prefixes")
+    clusters = connected_components(prefixes.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
     clusters = saved(clusters, "clusters")
 
     sizes = clusters.groupBy("component").agg(F.count("*").alias("docs"))
@@ -259,7 +265,7 @@ def near_duplicates(docs: DataFrame, percent: int = MIN_PERCENT, size: int = SHI
     compared = saved(compared.mapInArrow(_cluster_sets(size), sets_schema).where("length(shingles) > 0"), "candidate-sets")
     links_schema = "a long, b long, kind string"
     found = saved(compared.groupBy("split", "bin", "block").applyInPandas(_anchored_links(percent), links_schema), "block-links")
-    rest = compared.where("split AND NOT copy").select("doc_id", "shingles").join(_remaining_pairs(found), "doc_id")
+    rest = compared.where("split AND NOT copy").select("doc_id", "shingles").join(_remaining_pairs(found, prefixes.select("doc_id", "key")), "doc_id")
     rest = rest.groupBy("kind", "bin", "low", "high").applyInPandas(_links(percent), links_schema)
     links = found.where("kind IN ('link', 'home')").union(rest).select("a", "b")
     components = connected_components(links).select(F.col("node").alias("first_id"), F.col("component"))
