@@ -28,9 +28,10 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id of each near-duplicate group. Of rows that
-    share an id one stays; rows without an id all stay."""
-    groups = near_duplicates.near_duplicates(docs)
+    """The document of smallest id of each group whose five-word shingles
+    overlap by 80 percent or more. Of rows that share an id one stays; rows
+    without an id all stay."""
+    groups = near_duplicates.near_duplicates(docs, percent=80, size=5)
     others = groups.where("component_id <> doc_id").select("doc_id").distinct()
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
     numbered = docs.join(others, "doc_id", "left_anti").select(F.struct("*").alias("row"), F.row_number().over(same_id).alias("n"))
