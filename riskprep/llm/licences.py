@@ -4,7 +4,11 @@ A logistic regression over word one-, two- and three-grams, trained on licence
 wording and on ordinary paragraphs, names the family of each paragraph or
 ``unknown``. Its weights are sparse, so a paragraph is scored by looking up the
 few n-grams that matter. A prediction above the calibrated probability counts
-only if the paragraph also shares enough wording with a template of the family."""
+only if the paragraph also shares enough wording with a template of the family.
+
+Each line is taken as a paragraph. A notice may also be wrapped: runs of lines
+that hold much of a template's wording between them are joined and judged the
+same way, so neither other text around a notice nor its width matters."""
 
 from __future__ import annotations
 
@@ -61,6 +65,8 @@ VARIANTS = 60
 MAX_GRAM = 3
 MIN_SHARED = 0.5
 MAX_FALSE_SHARE = 0.001
+#: What starts a line of a comment in source code; it would come between the words of a wrapped notice.
+_COMMENT_MARK = r"^\s*(?:[#*;%>]|//|--|/\*)+(?:\s+|$)"
 _NEAR_MISSES = [
     "The driving license was issued by the public office.", "All terms and conditions of the agreement apply to this sale.",
     "She works with free software and general public data.", "The above notice shall be included in the letter.",
@@ -100,6 +106,7 @@ class LicenceModel:
         self.hashes, self.weights, self.bias, self.limit = hashes[order], weights[order], bias, limit
         self.lengths = sorted({len(g.split(" ")) for g in grams})
         self.templates = [[np.unique(_windows(t, 2)) for t in family] for family in TEMPLATES.values()]
+        self.pairs = np.unique(np.concatenate([t for family in self.templates for t in family]))
 
     def scores(self, lines: pa.Array) -> np.ndarray:
         """The probability of each family for each line."""
@@ -119,6 +126,32 @@ class LicenceModel:
         own = _windows(line, 2)
         return any(np.isin(t, own).mean() >= MIN_SHARED for t in self.templates[family])
 
+    def wrapped(self, lines: pa.Array, paragraph: np.ndarray) -> list[tuple[int, int]]:
+        """The first and last line of each run of lines of one ``paragraph``
+        that holds enough of a template's word pairs within its length."""
+        words = hash_words(lines, fold_case=True)
+        pairs = signed(window_hashes(words.hashes, 2))
+        place = np.flatnonzero(np.isin(pairs, self.pairs))
+        place = place[paragraph[words.text[place]] == paragraph[words.text[place + 1]]]
+        runs = set()
+        for template in (t for family in self.templates for t in family):
+            at = place[np.isin(pairs[place], template)]
+            beside = np.diff(at) == 1  # a pair alone, like "of the", is no sign of a notice
+            at = at[np.append(beside, False) | np.append(False, beside)] if len(at) else at
+            last = np.searchsorted(at, at + len(template)) - 1
+            held = last - np.arange(len(at)) + 1
+            same = paragraph[words.text[at]] == paragraph[words.text[at[last]]]
+            likely = np.flatnonzero(same & (held >= MIN_SHARED * len(template)))
+            k = 0
+            while k < len(likely):
+                rivals = likely[k : np.searchsorted(at[likely], at[likely[k]] + len(template))]
+                best = rivals[held[rivals].argmax()]
+                first, end = words.text[at[best]], words.text[at[last[best]] + 1]
+                if first < end:
+                    runs.add((int(first), int(end)))
+                k = int(np.searchsorted(at[likely], at[best] + len(template)))
+        return sorted(runs)
+
 
 def _windows(text: str, size: int) -> np.ndarray:
     return signed(window_hashes(hash_words(pa.array([text]), fold_case=True).hashes, size))
@@ -148,27 +181,55 @@ def fit_licence_model(paragraphs: DataFrame) -> LicenceModel:
     return model
 
 
+def _judged(model: LicenceModel, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+    """(number, family, probability) of each text that is or holds a notice."""
+    scores = model.scores(texts)
+    family = scores[:, :-1].argmax(1)
+    chance = scores[np.arange(len(texts)), family]
+    for i in np.flatnonzero(chance >= model.limit).tolist():
+        if model.confirmed(texts[i].as_py(), family[i]):
+            yield i, int(family[i]), float(chance[i])
+
+
+def find_notices(texts: pa.Array, model: LicenceModel) -> list[list[dict]]:
+    """The notices of each text, by line. A wrapped notice counts once, at the
+    line where it starts."""
+    lists = pc.split_pattern(texts.fill_null(""), "\n")
+    lines = lists.flatten()
+    first = np.asarray(lists.offsets) - lists.offsets[0].as_py()
+    notices = {(i, family): chance for i, family, chance in _judged(model, lines)}
+    lines = pc.replace_substring_regex(lines, _COMMENT_MARK, "")
+    breaks = np.asarray(pc.equal(pc.utf8_trim_whitespace(lines), "")).astype(np.int64)
+    breaks[first[:-1]] += 1
+    runs = model.wrapped(lines, np.cumsum(breaks))
+    if runs:
+        joined = pa.array([" ".join(lines[a : b + 1].to_pylist()) for a, b in runs], pa.string())
+        for i, family, chance in _judged(model, joined):
+            start, end = runs[i]
+            inside = [n for n in range(start, end + 1) if (n, family) in notices]
+            if not inside or (len(inside) == 1 and inside[0] > start):
+                for n in inside:
+                    del notices[n, family]
+                notices[start, family] = chance
+    found: list[list[dict]] = [[] for _ in range(len(texts))]
+    for (i, family), chance in sorted(notices.items()):
+        text = int(np.searchsorted(first, i, side="right")) - 1
+        found[text].append({"line": i - int(first[text]), "family": FAMILIES[family], "probability": chance})
+    return found
+
+
 def licence_notices(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """(doc_id, notices) for each row of ``docs``: the line number, counted
     from 0, family and probability of every line that is or holds a licence
-    notice. A null or empty text has none. Other columns are ignored."""
+    notice, or where one starts that is wrapped over several lines. A null or
+    empty text has none. Other columns are ignored."""
     kind = "array<struct<line:int,family:string,probability:double>>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shape = pa.list_(pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64())]))
         for batch in batches:
             for part in text_slices(batch):
-                lists = pc.split_pattern(part.column("text").fill_null(""), "\n")
-                lines = lists.flatten()
-                scores = model.scores(lines)
-                family = scores[:, :-1].argmax(1)
-                chance = scores[np.arange(len(lines)), family]
-                first = np.asarray(lists.offsets) - lists.offsets[0].as_py()
-                found: list[list[dict]] = [[] for _ in range(part.num_rows)]
-                for i in np.flatnonzero(chance >= model.limit).tolist():
-                    if model.confirmed(lines[i].as_py(), family[i]):
-                        text = int(np.searchsorted(first, i, side="right")) - 1
-                        found[text].append({"line": i - int(first[text]), "family": FAMILIES[family[i]], "probability": float(chance[i])})
-                shape = pa.list_(pa.struct([("line", pa.int32()), ("family", pa.string()), ("probability", pa.float64())]))
+                found = find_notices(part.column("text"), model)
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(found, shape)], names=["doc_id", "notices"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, notices {kind}")
