@@ -65,6 +65,7 @@ VARIANTS = 60
 MAX_GRAM = 3
 MIN_SHARED = 0.5
 MAX_FALSE_SHARE = 0.001
+CALIBRATION_LINES = 20_000
 #: What starts a line of a comment in source code; it would come between the words of a wrapped notice.
 _COMMENT_MARK = r"^\s*(?:[#*;%>]|//|--|/\*)+(?:\s+|$)"
 _NEAR_MISSES = [
@@ -161,9 +162,16 @@ def _hash(words: list[str]) -> np.ndarray:
     return _windows(" ".join(words), len(words))
 
 
-def fit_licence_model(paragraphs: DataFrame) -> LicenceModel:
+def calibration_texts(unknown: DataFrame, most: int) -> list[str]:
+    """At most ``most`` texts of ``unknown``, the same ones in any row order."""
+    return [r["text"] for r in unknown.select("text").orderBy(F.xxhash64("text"), "text").limit(most).collect()]
+
+
+def fit_licence_model(paragraphs: DataFrame, calibration_lines: int = CALIBRATION_LINES) -> LicenceModel:
     """Fit on three quarters of the labelled paragraphs; the rest sets the
-    probability that at most ``MAX_FALSE_SHARE`` of the unknown ones exceed."""
+    probability that at most ``MAX_FALSE_SHARE`` of the unknown ones exceed. The
+    driver scores these, so at most ``calibration_lines`` of them are used,
+    chosen by hash."""
     rows = saved(paragraphs.select("label", F.expr(f"array_distinct({_grams('text')})").alias("grams"), "text"), "licence-examples").coalesce(2)
     held_out = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
     train = rows.where(~held_out)
@@ -174,7 +182,7 @@ def fit_licence_model(paragraphs: DataFrame) -> LicenceModel:
     used = np.flatnonzero(np.abs(weights).max(1) > 1e-6)
     terms = counted.vocabulary
     model = LicenceModel([terms[i] for i in used], weights[used], fitted.interceptVector.toArray(), 0.5)
-    texts = [r["text"] for r in rows.where(held_out & (F.col("label") == len(TEMPLATES))).select("text").limit(20_000).collect()]
+    texts = calibration_texts(rows.where(held_out & (F.col("label") == len(TEMPLATES))), calibration_lines)
     if texts:
         best = np.sort(model.scores(pa.array(texts))[:, :-1].max(1))
         model.limit = max(0.5, float(best[min(len(best) - 1, math.ceil(len(best) * (1 - MAX_FALSE_SHARE)))]))
