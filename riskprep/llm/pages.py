@@ -18,7 +18,9 @@ from riskprep.sources.tables import read_table
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HEAD = frozenset("base head html link meta noscript script style template title".split())
-HIDDEN = frozenset("audio canvas datalist head iframe noscript object script style svg template title video".split())
+HIDDEN = frozenset("audio canvas datalist head iframe noscript object script style template title video".split())
+#: Parts of a drawing that are not drawn where they stand.
+UNDRAWN = frozenset("clippath defs desc marker mask metadata pattern symbol".split())
 SPACED = frozenset("blockquote dl fieldset figure h1 h2 h3 h4 h5 h6 ol p pre table ul".split())
 BLOCKS = SPACED | frozenset(
     "address article aside body caption center dd details dialog div dt figcaption footer form header hr html legend li main menu nav "
@@ -86,7 +88,7 @@ class _Page(HTMLParser):
         if tag in BLOCKS and tag != "html":
             self.close_any({"p"}, {"td", "th", "table", "button", "caption"})
         given = dict(attrs)
-        hidden = tag in HIDDEN or "hidden" in given or bool(_UNSEEN.search(given.get("style") or ""))
+        hidden = tag in HIDDEN or (tag in UNDRAWN and "svg" in self.open) or "hidden" in given or bool(_UNSEEN.search(given.get("style") or ""))
         if tag in VOID:
             if not self.unseen and tag in ("br", "hr"):
                 self.flows[-1].end_line()
@@ -116,6 +118,8 @@ class _Page(HTMLParser):
             self.tables[-1].append([])
         elif tag in ("td", "th") and self.tables:
             self.flows.append(_Flow())
+        elif tag == "text" and "svg" in self.open:  # labels stand apart
+            flow.space = True
 
     def close_any(self, ends: set[str], stops: set[str]) -> None:
         """Close the outermost open element of ``ends`` inside the nearest of ``stops``."""
@@ -162,12 +166,16 @@ class _Page(HTMLParser):
                     self.flows[-1].line = [line]
         elif tag in ("ul", "ol", "menu"):
             self.counters.pop()
+        elif tag == "text" and "svg" in self.open:
+            self.flows[-1].space = True
         if tag in BLOCKS:
             self.flows[-1].end_line()
             self.flows[-1].blank |= tag in SPACED and not (tag in ("ul", "ol") and self.counters)
 
     def handle_data(self, data: str) -> None:
-        if self.unseen:
+        if self.open and self.open[-1] == "head" and data.strip(" \t\n\f\r"):
+            self.end("head", set())
+        if self.unseen or ("svg" in self.open and "text" not in self.open and "foreignobject" not in self.open):
             return
         if "pre" in self.open:
             first, *rest = data.split("\n")
