@@ -5,7 +5,7 @@ returns the documents it keeps; the last returns their tokens."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprep.llm import decontamination, lines, near_duplicates, quality, tokens
@@ -29,13 +29,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of smallest id of each group whose five-word shingles
-    overlap by 80 percent or more. Of rows that share an id one stays; rows
-    without an id all stay."""
-    groups = near_duplicates.near_duplicates(docs, percent=80, size=5)
-    others = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64("text"))
-    numbered = docs.join(others, "doc_id", "left_anti").select(F.struct("*").alias("row"), F.row_number().over(same_id).alias("n"))
-    return numbered.where("n = 1 OR row.doc_id IS NULL").select("row.*").select(*docs.columns)
+    overlap by 80 percent or more. Different texts that share an id are
+    different documents; of rows that repeat both, one stays. Rows without an
+    id all stay."""
+    named = docs.where("doc_id IS NOT NULL").withColumn("text_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates.near_duplicates(named.select(F.col("text_key").alias("doc_id"), "text"), percent=80, size=5)
+    groups = groups.select(F.col("doc_id").alias("text_key"), "component_id").distinct()
+    first = named.select("doc_id", "text_key").distinct().join(groups, "text_key").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "text_key")).alias("first"))
+    kept = named.dropDuplicates(["text_key"]).join(first.select("first.text_key"), "text_key", "left_semi")
+    return kept.select(*docs.columns).union(docs.where("doc_id IS NULL"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

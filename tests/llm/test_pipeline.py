@@ -18,3 +18,9 @@ def test_copies_with_a_tenth_replaced_are_dropped(spark):
     close = " ".join([*words[:400], *(f"x{i}" for i in range(100)), *words[500:]])
     far = " ".join([*words[:400], *(f"y{i}" for i in range(200)), *words[600:]])
     assert _kept(spark, [(1, text), (2, close), (3, far)]) == [(1, text), (3, far)]
+
+
+def test_only_repeated_rows_and_copies_are_dropped(spark):
+    text, other, third = (" ".join(f"{c}{i}" for i in range(50)) for c in "abc")
+    rows = [(5, text), (5, text), (5, other), (7, other), (3, text + " end"), (5, third), (None, third), (None, third)]
+    assert _kept(spark, rows) == sorted([(3, text + " end"), (5, other), (5, third), (None, third), (None, third)], key=repr)
