@@ -39,9 +39,9 @@ _SHARDS = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", p
 def _transform(ids: np.ndarray) -> np.ndarray:
     """The word before each suffix of ``ids``, in the order of the suffixes'
     first ``MAX_WORDS`` words."""
-    padded = np.concatenate([ids, np.zeros(MAX_WORDS, np.int64)])
+    padded = np.concatenate([ids, np.zeros(MAX_WORDS, np.int32)])
     order = np.lexsort([padded[k : k + len(ids)] for k in reversed(range(MAX_WORDS))])
-    return ids[order - 1].astype(np.int32)
+    return ids[order - 1]
 
 
 def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,7 +66,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     known.default_factory = known.__len__  # the next word gets the next number
                     known[_BREAK]
                 words = (text.encode().translate(_BYTES).replace(_BREAK, b" \xff ") + b" \xff").split()
-                parts[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int64, len(words)))
+                parts[lang].append(np.fromiter(map(numbers[lang].__getitem__, words), np.int32, len(words)))
                 size += len(words)
             if size >= SHARD_WORDS:
                 yield from shards()
@@ -103,7 +103,7 @@ class Shard:
         words, only those that the bitmap ``passes`` lets pass are given, and
         extended on either side."""
         fits = self.first > 0
-        group = np.zeros(len(self.first), np.int64)
+        group = np.zeros(len(self.first), np.int32)
         total = np.zeros(len(self.first), np.uint64)
         own = self.hashes[self.first]
         for size in range(1, longest + 1):
@@ -113,7 +113,7 @@ class Shard:
             new = np.ones(len(group), bool)
             new[1:] = (self.first[1:] != self.first[:-1]) | (group[1:] != group[:-1])
             begin = np.flatnonzero(new)
-            group = np.cumsum(new)
+            group = np.cumsum(new, dtype=np.int32)
             count = np.diff(np.append(begin, len(group)))
             key = mix(total[begin] ^ self.salt)
             given = fits[begin]

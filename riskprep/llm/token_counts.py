@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from riskprep.sources.tables import read_table, saved
 TOKENIZER_FILE = "word_bpe_49k.json"
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 250
+KNOWN_BYTES = 4_000_000
 MAX_TOKENS = 2048
 _KEY = ["doc_id", "text_key"]
 _CHUNK = [(name, pa.int64()) for name in ("doc_id", "text_key", "n_bytes", "start")]
@@ -58,12 +60,23 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _count_whole(tokenizer: str):
+    """Counts of texts encoded as a whole. Where white space gives no tokens it
+    only separates words, so each distinct word is encoded once."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _load(tokenizer)
+        by_word = not len(encoder.encode(" \t\n\v\f\r", add_special_tokens=False))
+        known: dict[bytes, int] = {}
         for batch in batches:
             for part in text_slices(batch):
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                counts = [len(e) for e in encoder.encode_batch_fast(texts, add_special_tokens=False)]
+                texts = [(t or "").encode() for t in part.column("text").to_pylist()]
+                texts = [t.split() if by_word else [t] for t in texts]
+                if sum(map(len, known)) > KNOWN_BYTES:
+                    known.clear()
+                new = list(set(chain.from_iterable(texts)).difference(known))
+                encoded = encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
+                known.update(zip(new, map(len, encoded), strict=True))
+                counts = [sum(map(known.__getitem__, words)) for words in texts]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("n_bytes"), pa.array(counts, pa.int64())],
                                                  names=["doc_id", "n_bytes", "n_tokens"])
 

@@ -4,6 +4,7 @@ on small made-up texts with odd rows among them."""
 from __future__ import annotations
 
 import hashlib
+import os
 import random
 import re
 from collections import Counter
@@ -118,9 +119,10 @@ def test_runs_of_no_documents(spark):
     assert runs.run_report(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
-@pytest.fixture(scope="module")
-def tokenizer():
-    return token_counts.read_tokenizer()
+@pytest.fixture(scope="module", params=[token_counts.TOKENIZER_FILE, "byte_bpe_50k.json"])
+def tokenizer(request):
+    """One vocabulary that drops white space and one that keeps it."""
+    return token_counts.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], request.param))
 
 
 def test_token_counts_match_the_tokenizer_on_whole_texts(spark, tokenizer):
