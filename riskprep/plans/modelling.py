@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprep.operators import models as MO
+from riskprep.operators import neighbors as N
 from riskprep.operators import sampling as S
 from riskprep.operators import selection as SE
 from riskprep.operators import vectors as V
@@ -179,10 +180,10 @@ def _minority(t: DataFrame) -> DataFrame:
 def class_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact five nearest same-class loans of every minority-class loan."""
     t = prepared(spark, data_dir).table
-    return S.class_neighbors(_minority(t), L.KEY, L.prepared_features(t), k=5)
+    return N.class_neighbors(_minority(t), L.KEY, L.prepared_features(t), k=5)
 
 
 def approx_class_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate five nearest same-class loans, linear in the class size."""
     t = prepared(spark, data_dir).table
-    return S.approx_class_neighbors(_minority(t), L.KEY, L.prepared_features(t), k=5)
+    return N.approx_class_neighbors(_minority(t), L.KEY, L.prepared_features(t), k=5)
