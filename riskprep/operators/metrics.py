@@ -1,12 +1,11 @@
 """Classifier evaluation as DataFrame aggregates.
 
 Exact ROC and precision-recall areas need running totals over scores in
-order. A global window would pull every score of a model into one task, so
-running totals are built in two levels instead: scores are first collapsed
-to one row per distinct value, then cut into equal-width range buckets;
-bucket totals (a few thousand rows per model) get a window of their own,
-and each bucket's rows get a window partitioned by bucket. Every task
-stays bounded and a score value shared by a third of all rows is one row."""
+order. A global window would pull every score of a model into one task.
+Instead, scores are first collapsed to one row per distinct value, so a score
+shared by a third of all rows is one row, and then range-partitioned, so that
+the cuts follow the scores however crowded they are. Each partition sums its own
+rows, and what the partitions before it hold is added."""
 
 from __future__ import annotations
 
@@ -14,43 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from riskprep.functions.sql import ident
+from riskprep.operators.clean import q
+from riskprep.sources.tables import saved
+
 
 def _groups(by) -> list[str]:
     return [by] if isinstance(by, str) else list(by or [])
 
 
-def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], bool]:
-    """The frame with at least one grouping column (a constant one when
-    ``by`` is empty), so range statistics join back on a key."""
-    by = _groups(by)
-    if by:
-        return df, by, False
-    return df.withColumn("__all", F.lit(0)), ["__all"], True
-
-
-def exclusive_running_sums(df: DataFrame, by, order: str, values, descending: bool = False,
-                           buckets: int = 4096) -> DataFrame:
-    """Add ``before_<v>``: the sum of ``v`` over rows of the same group whose
-    ``order`` value comes strictly earlier. ``order`` must be unique within
-    a group (aggregate to distinct values first)."""
-    df, by, constant = _grouped(df, by)
-    values = list(values)
-    o = -F.col(order) if descending else F.col(order)
-    work = df.withColumn("__o", o.cast("double"))
-    rng = work.groupBy(*by).agg(F.min("__o").alias("__lo"), F.max("__o").alias("__hi"))
-    work = work.join(rng, by)
-    width = F.col("__hi") - F.col("__lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("__o") - F.col("__lo")) / width * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    work = work.withColumn("__b", bucket.cast("int")).drop("__lo", "__hi")
-    totals = work.groupBy(*by, "__b").agg(*[F.sum(v).alias(f"__t_{v}") for v in values])
-    wb = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*by, "__b", *[F.coalesce(F.sum(f"__t_{v}").over(wb), F.lit(0)).alias(f"__off_{v}") for v in values])
-    work = work.join(offsets, [*by, "__b"])
-    wi = Window.partitionBy(*by, "__b").orderBy("__o").rowsBetween(Window.unboundedPreceding, -1)
-    for v in values:
-        work = work.withColumn(f"before_{v}", F.col(f"__off_{v}") + F.coalesce(F.sum(v).over(wi), F.lit(0)))
-    work = work.drop("__o", "__b", *[f"__off_{v}" for v in values])
-    return work.drop("__all") if constant else work
+def in_ranges(df: DataFrame, by, order: str, descending: bool = False) -> DataFrame:
+    """``df`` written in range partitions of (``by``, ``order``), numbered by a
+    column ``__range``. They are written since cuts are sampled anew each time."""
+    key = F.desc(order) if descending else F.asc(order)
+    count = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return saved(df.repartitionByRange(count, *by, key).withColumn("__range", F.spark_partition_id()), "score-ranges")
+
+
+def sums_before(ranges: DataFrame, by, order: str, values, descending: bool = False) -> DataFrame:
+    """Add ``before_<v>`` to a table in ranges: the sum of ``v`` over the rows of
+    the same group whose ``order`` comes strictly earlier. ``order`` must be
+    unique within a group. The table may have new columns since it was written."""
+    by, values = list(by), list(values)
+    totals = ranges.groupBy(*by, "__range").agg(*(F.sum(v).alias(f"__sum_{v}") for v in values))
+    earlier = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(*by, "__range", *(F.coalesce(F.sum(f"__sum_{v}").over(earlier), F.lit(0)).alias(f"__sum_{v}") for v in values))
+    inside = Window.partitionBy(*by, "__range").orderBy(F.desc(order) if descending else F.asc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    joined = ranges.join(totals, [*by, "__range"])
+    return joined.select(*ranges.columns, *((F.col(f"__sum_{v}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(f"before_{v}") for v in values))
+
+
+def exclusive_running_sums(df: DataFrame, by, order: str, values, descending: bool = False) -> DataFrame:
+    """``sums_before`` of a table that is not in ranges yet."""
+    return sums_before(in_ranges(df, _groups(by), order, descending), _groups(by), order, values, descending).drop("__range")
 
 
 def _score_counts(df: DataFrame, by, label: str, score: str) -> DataFrame:
@@ -97,14 +92,56 @@ def pr_auc(df: DataFrame, label: str = "label", score: str = "score", by=None) -
     return part.select(*by, F.when(F.col("__p") > 0, F.col("__a") / F.col("__p")).alias("area_under_pr"))
 
 
+def precision_recall_curve(df: DataFrame, label: str = "label", score: str = "score", by=None) -> DataFrame:
+    """One row per distinct score and group: how many rows a cutoff there flags,
+    how many of them have label 1 (``caught``), recall, precision, and the
+    trapezoid area of the curve up to there. The curve starts with a row without
+    threshold at recall 0 and precision 1. Groups without label 1 are left out."""
+    by = _groups(by)
+    counts = in_ranges(_score_counts(df, by, label, score), by, "__s", descending=True)
+    totals = counts.groupBy(*by).agg(F.sum("pos").alias("__all")).where("__all > 0")
+    run = sums_before(counts, by, "__s", ["pos", "neg"], descending=True)
+    run = run.join(totals, by) if by else run.crossJoin(totals)
+    run = run.withColumns({"caught": F.col("before_pos") + F.col("pos"), "__before": F.col("before_pos") + F.col("before_neg")})
+    run = run.withColumn("flagged", F.col("__before") + F.col("pos") + F.col("neg"))
+    run = run.withColumn("precision", F.col("caught") / F.col("flagged"))
+    last = F.when(F.col("__before") > 0, F.col("before_pos") / F.col("__before")).otherwise(1.0)
+    run = run.withColumn("__step", F.col("pos") / F.col("__all") * (F.col("precision") + last) / 2)
+    run = sums_before(run.drop("before_pos", "before_neg", "__before"), by, "__s", ["__step"], descending=True)
+    points = run.select(*by, F.col("__s").alias("threshold"), "flagged", "caught", (F.col("caught") / F.col("__all")).alias("recall"),
+                        "precision", (F.col("before___step") + F.col("__step")).alias("area"))
+    start = totals.selectExpr(*by, "CAST(NULL AS DOUBLE) AS threshold", "0L AS flagged", "0L AS caught", "0D AS recall", "1D AS precision", "0D AS area")
+    return points.unionByName(start)
+
+
+def class_separation(df: DataFrame, features, label: str) -> DataFrame:
+    """(feature, area, outside_share) for each of ``features``: the chance that
+    a random row of label 1 has a higher value than one of label 0, equal values
+    counting one half, and the share of label-1 rows whose value no label-0 row
+    reaches on either side. Null values are left out; both are null where a
+    class has none left. All columns are ranked in one pass."""
+    features = list(features)
+    pairs = ", ".join(f"named_struct('feature', {i}, 'value', CAST({ident(c)} AS DOUBLE))" for i, c in enumerate(features))
+    values = df.select(q(label).alias("label"), F.expr(f"inline(array({pairs}))")).where("value IS NOT NULL")
+    counts = in_ranges(_score_counts(values, ["feature"], "label", "value"), ["feature"], "__s")
+    good = counts.where("neg > 0").groupBy("feature").agg(F.min("__s").alias("low"), F.max("__s").alias("high"))
+    found = sums_before(counts, ["feature"], "__s", ["neg"]).join(good, "feature").groupBy("feature").agg(
+        F.sum("pos").cast("double").alias("bad"), F.sum("neg").alias("good"),
+        F.sum(F.col("pos") * (F.col("before_neg") + F.col("neg") / 2)).alias("above"),
+        F.sum(F.when((F.col("__s") < F.col("low")) | (F.col("__s") > F.col("high")), F.col("pos")).otherwise(0)).alias("outside"))
+    names = df.sparkSession.createDataFrame(list(enumerate(features)), "number int, name string")
+    return names.join(found, F.col("number") == F.col("feature"), "left").select(
+        F.col("name").alias("feature"), F.try_divide("above", F.col("bad") * F.col("good")).alias("area"), F.try_divide("outside", "bad").alias("outside_share"))
+
+
 def binned_roc_auc(df: DataFrame, label: str = "label", score: str = "score", by=None, bins: int = 1000) -> DataFrame:
     """ROC area after grouping scores into at most ``bins`` equal-width bins
     between each group's lowest and highest score; scores sharing a bin tie.
     Cheaper than the exact area: the window runs over at most ``bins`` rows
     per group."""
-    df, by, constant = _grouped(df, by)
+    by = _groups(by)
     rng = df.groupBy(*by).agg(F.min(score).alias("__lo"), F.max(score).alias("__hi"))
-    work = df.join(rng, by)
+    work = df.join(rng, by) if by else df.crossJoin(rng)
     width = F.col("__hi") - F.col("__lo")
     b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("__lo")) / width * bins), F.lit(bins - 1))).otherwise(F.lit(0))
     counts = _score_counts(work.withColumn("__bin", b.cast("int")), by, label, "__bin")
@@ -115,7 +152,7 @@ def binned_roc_auc(df: DataFrame, label: str = "label", score: str = "score", by
         F.sum(F.col("pos") * (F.col("before_neg") + F.col("neg") * 0.5)).alias("u"),
     )
     area = F.when((F.col("p") > 0) & (F.col("n") > 0), F.col("u") / (F.col("p").cast("double") * F.col("n")))
-    return part.select(*[b for b in by if not constant], area.alias("area_under_roc"))
+    return part.select(*by, area.alias("area_under_roc"))
 
 
 def confusion(df: DataFrame, label: str = "label", prediction: str = "prediction", by=None) -> DataFrame:

@@ -6,14 +6,17 @@ holds only coefficients. Gradient descent is one aggregate per step."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskprep.functions.math import sigmoid
 from riskprep.operators.clean import q
-from riskprep.operators.vectors import assemble_vector, checked, moments, z_score
+from riskprep.operators.vectors import assemble_vector, checked, moments, project, second_moments, z_score
 
 
 def train_logistic(df: DataFrame, features, label: str, fit_intercept: bool = False, reg: float = 0.0,
@@ -58,7 +61,7 @@ def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500
     gradient in NumPy over Arrow batches and returns d + 1 numbers, which
     the driver adds up (the pattern of a tree aggregate). The weights travel
     in the task closure, so the physical plan, and its generated code, stay
-    the same from step to step. Returns (weights, steps)."""
+    the same from step to step. Returns the weights after each step."""
     import numpy as np
     import pandas as pd
 
@@ -68,7 +71,7 @@ def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         w = np.zeros(d)
-        steps = 0
+        history = []
         for t in range(1, iterations + 1):
             current = w.copy()
 
@@ -91,14 +94,38 @@ def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500
             diff = float(np.linalg.norm(new - w))
             norm = float(np.linalg.norm(new))
             w = new
-            steps = t
+            history.append(w.tolist())
             if t >= 2 and diff < tol * max(norm, 1.0):
                 break
-        return [float(v) for v in w], steps
+        return history
     finally:
         data.unpersist()
 
 
+def train_logistic_multiclass(df: DataFrame, features, label: str, max_iter: int = 1000, tol: float = 1e-8) -> dict[object, list[float]]:
+    """Softmax regression without intercept or penalty: the weights of each
+    class on the raw features. Rows without a label are left out.
+
+    The features are first turned into uncorrelated ones of equal size, which
+    changes no probability but lets L-BFGS converge where raw columns differ by
+    orders of magnitude."""
+    import numpy as np
+
+    features = list(features)
+    data = df.where(q(label).isNotNull()).select(q(label).alias("__y"), F.array(*map(checked, features)).alias("__x"))
+    classes = sorted(r["__y"] for r in data.select("__y").distinct().collect())
+    columns = data.select(*(F.col("__x")[i].alias(f"x{i}") for i in range(len(features))))
+    size = np.sqrt(np.maximum(np.diag(second := second_moments(columns)), 1e-300))
+    values, axes = np.linalg.eigh(second / np.outer(size, size))
+    used = values > 1e-12 * values.max()
+    turn = axes[:, used] * np.sqrt(data.count() / values[used]) / size[:, None]
+    turned = project(df.where(q(label).isNotNull()), features, turn, "__t", keep=[label]).select(
+        array_to_vector("__t").alias("__t"), F.array_position(F.array(*map(F.lit, classes)), q(label)).cast("double") - 1)
+    fit = LogisticRegression(featuresCol="__t", labelCol="__c", family="multinomial", fitIntercept=False, standardization=False,
+                             maxIter=max_iter, tol=tol).fit(turned.toDF("__t", "__c"))
+    return dict(zip(classes, (fit.coefficientMatrix.toArray() @ turn.T).tolist(), strict=True))
+
+
 def train_forest(df: DataFrame, features, label: str, trees: int = 100, max_depth: int = 8, max_bins: int = 81,
                  subset: str = "sqrt", seed: int = 0, impurity: str = "gini"):
     """Random forest classifier with every feature continuous."""

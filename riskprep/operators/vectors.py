@@ -132,6 +132,11 @@ def principal_components(df: DataFrame, cols, k: int) -> tuple[np.ndarray, np.nd
     return vecs, vals
 
 
+def second_moments(values: DataFrame) -> np.ndarray:
+    """Sums of products of every pair of the double columns of ``values``."""
+    return _gram(values, np.zeros(len(values.columns)))
+
+
 def _gram(values: DataFrame, shift: np.ndarray) -> np.ndarray:
     """(X - shift)^T (X - shift) over the double columns of ``values``. Each
     partition multiplies its own rows in NumPy (plain Arrow columns, no

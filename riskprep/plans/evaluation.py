@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprep.functions.cleaning import normalize_nulls
+from riskprep.functions.labels import status_label
 from riskprep.operators import metrics as M
+from riskprep.operators.combine import attach_columns
 from riskprep.plans import loans as L
 from riskprep.sources.tables import new_output_dir, read_table
 
@@ -63,6 +65,24 @@ def pr_auc_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.pr_auc(labelled_scores(spark, data_dir), "label", "score", by="model")
 
 
+def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every score cutoff of a model flags and catches, and how precisely."""
+    return M.precision_recall_curve(labelled_scores(spark, data_dir), "label", "score", by="model")
+
+
+def attach_scores(spark: SparkSession, data_dir: str, models=("lr_base", "rf_100")) -> DataFrame:
+    """One row per id of the loan export or of a score of ``models``: whether
+    the export has it, its outcome, and each model's score, predicted class and
+    time of scoring. Loans never scored and scores of unknown loans both stay."""
+    loans = normalize_nulls(read_table(spark, data_dir, "loans").select(L.KEY, L.LABEL)).groupBy(L.KEY).agg(F.max(L.LABEL).alias("status"))
+    loans = loans.select(L.KEY, F.lit(True).alias("in_loans"), status_label(F.col("status")).alias("label"))
+    stored = scores(spark, data_dir).where(F.col("model").isin(*models)).withColumn("row", F.struct("scored_at", "score", "predicted"))
+    wide = stored.groupBy(F.col("loan_id").alias(L.KEY)).agg(*(F.max(F.when(F.col("model") == m, F.col("row"))).alias(m) for m in models))
+    both = attach_columns(loans, wide, L.KEY)
+    return both.select(L.KEY, F.coalesce("in_loans", F.lit(False)).alias("in_loans"), "label",
+                       *(F.col(m)[c].alias(f"{m}_{c}") for m in models for c in ("score", "predicted", "scored_at")))
+
+
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area from at most 1000 score bins per model."""
     return M.binned_roc_auc(labelled_scores(spark, data_dir), "label", "score", by="model", bins=1000)
@@ -220,3 +240,28 @@ n AS (SELECT count(*) AS n_valid FROM valid)
 SELECT m.model, coalesce(acc.rows, 0)::BIGINT AS scored, (n.n_valid - coalesce(acc.rows, 0))::BIGINT AS unscored,
        acc.accuracy, roc.area_under_roc, pr.area_under_pr
 FROM models m CROSS JOIN n LEFT JOIN acc USING (model) LEFT JOIN roc USING (model) LEFT JOIN pr USING (model)"""
+
+PRECISION_RECALL_CURVE_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+g AS (SELECT model, score, count(*) AS n, sum(label) AS pos FROM scored GROUP BY model, score),
+c AS (SELECT model, score, sum(n) OVER w AS flagged, sum(pos) OVER w AS caught, sum(pos) OVER (PARTITION BY model) AS p
+      FROM g WINDOW w AS (PARTITION BY model ORDER BY score DESC ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+points AS (
+  SELECT model, score AS threshold, flagged::BIGINT AS flagged, caught::BIGINT AS caught, caught / p AS recall, caught / flagged AS precision
+  FROM c WHERE p > 0
+  UNION ALL SELECT DISTINCT model, NULL, 0, 0, 0, 1 FROM c WHERE p > 0),
+steps AS (SELECT *, coalesce((recall - lag(recall) OVER o) * (precision + lag(precision) OVER o) / 2, 0) AS step
+          FROM points WINDOW o AS (PARTITION BY model ORDER BY flagged))
+SELECT model, threshold, flagged, caught, recall, precision,
+       sum(step) OVER (PARTITION BY model ORDER BY flagged ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS area
+FROM steps"""
+
+ATTACH_SCORES_SQL = f"""WITH s AS (
+  SELECT DISTINCT loan_id, model, CASE WHEN isnan(score) THEN NULL ELSE score END AS score, predicted, scored_at AT TIME ZONE 'UTC' AS scored_at
+  FROM loan_scores WHERE model IN ('lr_base', 'rf_100')),
+l AS (SELECT DISTINCT id, CASE WHEN loan_status IN ({L.BAD_STATUSES_SQL}) THEN 1
+                               WHEN loan_status IN ({L.STANDARD_STATUSES_SQL}) THEN 0 END AS label FROM loans)
+SELECT coalesce(l.id, a.loan_id, b.loan_id) AS id, l.id IS NOT NULL AS in_loans, l.label::INTEGER AS label,
+       a.score AS lr_base_score, a.predicted AS lr_base_predicted, a.scored_at AS lr_base_scored_at,
+       b.score AS rf_100_score, b.predicted AS rf_100_predicted, b.scored_at AS rf_100_scored_at
+FROM l FULL JOIN (SELECT * FROM s WHERE model = 'lr_base') a ON l.id = a.loan_id
+FULL JOIN (SELECT * FROM s WHERE model = 'rf_100') b ON coalesce(l.id, a.loan_id) = b.loan_id"""

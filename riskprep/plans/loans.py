@@ -8,16 +8,16 @@ drop_constant, drop_list (descriptive text columns), derive
 indicators). Rate texts become doubles, remaining texts are filled with
 'Unknown' and numeric columns are mean-imputed on the way.
 
-Scale: the only whole-row shuffle is the de-duplication on ``id``. The
-de-duplicated valid rows are persisted so the two small fit jobs (one
-aggregate row of statistics, one list of category values) and the final
-projection share one scan and one shuffle."""
+Scale: columns that are dropped never enter a shuffle. Constant columns and
+category values do not depend on repeated rows, so they come from aggregates
+over the rows as stored. Missing shares are counted over distinct (id, bit set
+of missing values) pairs, and means over the few kept columns that have gaps.
+Only the kept columns are then de-duplicated. Nothing is cached."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StringType
@@ -25,7 +25,7 @@ from pyspark.sql.types import NumericType, StringType
 from riskprep.functions.cleaning import is_decimal_text, normalize_nulls, parse_decimal_sql
 from riskprep.functions.sql import ident, text
 from riskprep.functions.labels import EMP_LENGTH_CODES, GRADE_CODES, STATUS_LABELS, status_label
-from riskprep.operators.clean import column_stats, q
+from riskprep.operators.clean import constant_columns, fit_means, q
 from riskprep.operators.encode import apply_one_hot, fit_categories
 
 KEY = "id"
@@ -67,15 +67,6 @@ REDUNDANT_FEATURES = (
 MIN_PRESENT = 0.9
 
 
-def distinct_loans(raw: DataFrame) -> DataFrame:
-    """Each re-sent copy once, then tokens and NaN as null. Copies agree on
-    every column, so exact-row de-duplication is a hash aggregate keyed by
-    the whole row, with repeats dropped on the map side before the shuffle
-    (a key-only de-duplication would have to carry every text column
-    through a sort-based aggregate instead)."""
-    return normalize_nulls(raw.distinct())
-
-
 def invalid_reasons(df: DataFrame) -> Column:
     """Array of (reason, value) structs for the rules a row breaks."""
     checks = [
@@ -99,10 +90,12 @@ def is_valid(df: DataFrame) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def valid_loans(raw: DataFrame) -> DataFrame:
-    """Distinct, normalized rows that the preparation accepts."""
-    d = distinct_loans(raw)
-    return d.where(is_valid(d))
+def valid_rows(raw: DataFrame, columns) -> DataFrame:
+    """The given columns of every valid row, repeats included, with tokens and
+    NaN as null."""
+    rules = [*RATE_COLUMNS, LABEL]
+    d = normalize_nulls(raw.select(*map(q, dict.fromkeys([*columns, *rules]))))
+    return d.where(is_valid(d)).select(*map(q, columns))
 
 
 def invalid_loans(raw: DataFrame) -> DataFrame:
@@ -123,7 +116,8 @@ def loan_labels(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class LoanPreparation:
-    """What preparation learned from the valid rows."""
+    """What preparation learned from the valid loans. ``means`` has every
+    numeric column, with a mean where values are missing."""
 
     input_columns: list[str]
     dropped_sparse: list[str]
@@ -194,36 +188,48 @@ class LoanPreparation:
         ]
 
 
-def fit_preparation(valid: DataFrame, min_present: float = MIN_PRESENT) -> LoanPreparation:
-    """Learn dropped columns, means and categories from valid rows.
-
-    Job 1 is one aggregate: per column the non-null count, min and max (a
-    column is constant when min equals max), and the mean of every numeric
-    column and of the parsed rate texts. Job 2 lists category values."""
-    fields = valid.schema.fields
-    numeric = [f.name for f in fields if isinstance(f.dataType, NumericType) and f.name != KEY]
-    extra = {c: parse_decimal_sql(c) for c in RATE_COLUMNS if c in valid.columns}
-    stats = column_stats(valid, valid.columns, means=numeric, extra=extra)
-    sparse = [c for c in valid.columns if c != KEY and stats.is_sparse(c, min_present)]
-    constant = [c for c in valid.columns if c not in sparse and c != KEY and stats.is_constant(c)]
-    missing = [c for c in DESCRIPTIVE_COLUMNS if c not in valid.columns]
-    if missing:
-        raise ValueError(f"columns not in the table: {missing}")
-    prep = LoanPreparation(valid.columns, sparse, constant, {}, {}, stats.rows)
+def _missing_counts(raw: DataFrame, columns) -> tuple[int, dict[str, int]]:
+    """Distinct valid loans, and how many of them miss each column."""
+    words = [columns[i : i + 63] for i in range(0, len(columns), 63)]
+    bits = [" | ".join(f"IF({ident(c)} IS NULL, {1 << i}L, 0L)" for i, c in enumerate(word)) + f" AS w{k}" for k, word in enumerate(words)]
+    loans = valid_rows(raw, raw.columns).selectExpr(ident(KEY), *bits).distinct()
+    patterns = loans.groupBy(*(f"w{k}" for k in range(len(words)))).agg(F.count("*").alias("n"))
+    counts = patterns.selectExpr("coalesce(sum(n), 0) AS n", *(
+        f"coalesce(sum(n * (w{i // 63} >> {i % 63} & 1)), 0) AS c{i}" for i in range(len(columns)))).collect()[0]
+    return counts["n"], {c: counts[f"c{i}"] for i, c in enumerate(columns)}
+
+
+def _constant_columns(rows: DataFrame) -> list[str]:
+    """Columns with exactly one value. A few rows rule out most columns; the
+    others are decided on all rows."""
+    few = rows.limit(200).collect()
+    open_ = [c for c in rows.columns if len({r[c] for r in few} - {None}) < 2]
+    return constant_columns(rows.select(*map(q, open_))) if open_ else []
+
+
+def fit_preparation(raw: DataFrame, min_present: float = MIN_PRESENT) -> LoanPreparation:
+    """Learn dropped columns, means and categories from the valid loans."""
+    unknown = [c for c in DESCRIPTIVE_COLUMNS if c not in raw.columns]
+    if unknown:
+        raise ValueError(f"columns not in the table: {unknown}")
+    others = [c for c in raw.columns if c != KEY]
+    rows, missing = _missing_counts(raw, others)
+    sparse = [c for c in others if rows - missing[c] < min_present * rows]
+    dense = [c for c in others if c not in sparse]
+    prep = LoanPreparation(raw.columns, sparse, _constant_columns(valid_rows(raw, dense)), {}, {}, rows)
     survivors = prep.kept_after("drop_list")
-    for f in fields:
-        c = f.name
-        if c not in survivors or c == KEY:
-            continue
-        if c in RATE_COLUMNS or isinstance(f.dataType, NumericType):
-            prep.means[c] = stats.mean[c]
+    numeric = [c for c in survivors if c != KEY and (c in RATE_COLUMNS or isinstance(raw.schema[c].dataType, NumericType))]
+    gaps = [c for c in numeric if missing[c]]
+    values = valid_rows(raw, [KEY, *gaps]).distinct().selectExpr(
+        *(f"{parse_decimal_sql(c) if c in RATE_COLUMNS else ident(c)} AS {ident(c)}" for c in gaps))
+    prep.means = dict.fromkeys(numeric) | fit_means(values, gaps)
     onehot = [c for c in ONE_HOT_COLUMNS if c in survivors]
-    filled = valid.selectExpr(*[f"coalesce(CAST({ident(c)} AS STRING), 'Unknown') AS {ident(c)}" for c in onehot])
+    filled = valid_rows(raw, onehot).selectExpr(*[f"coalesce(CAST({ident(c)} AS STRING), 'Unknown') AS {ident(c)}" for c in onehot])
     prep.categories = fit_categories(filled, onehot)
     for c in survivors:
         if c in (KEY, LABEL, "emp_length", "grade") or c in prep.means or c in onehot:
             continue
-        if isinstance(valid.schema[c].dataType, StringType):
+        if isinstance(raw.schema[c].dataType, StringType):
             raise ValueError(f"text column {c} has no encoding in the loan preset")
     return prep
 
@@ -232,18 +238,14 @@ def fit_preparation(valid: DataFrame, min_present: float = MIN_PRESENT) -> LoanP
 class PreparedLoans:
     table: DataFrame
     preparation: LoanPreparation
-    valid: DataFrame
 
 
-def prepare_loans(raw: DataFrame, min_present: float = MIN_PRESENT, persist: bool = True) -> PreparedLoans:
+def prepare_loans(raw: DataFrame, min_present: float = MIN_PRESENT) -> PreparedLoans:
     """Raw loan export to the modelling table: one row per valid loan, key
     ``id``, label ``loan_status`` (0/1), every other column numeric and
     null-free (``installment_feat`` is null only where income is -1)."""
-    valid = valid_loans(raw)
-    if persist:
-        valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-    prep = fit_preparation(valid, min_present)
-    return PreparedLoans(prep.transform(valid), prep, valid)
+    prep = fit_preparation(raw, min_present)
+    return PreparedLoans(prep.transform(valid_rows(raw, prep.kept_after("drop_list")).distinct()), prep)
 
 
 def prepared_features(prepared: DataFrame) -> list[str]:

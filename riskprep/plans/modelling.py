@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskprep.operators import metrics as M
 from riskprep.operators import models as MO
 from riskprep.operators import neighbors as N
 from riskprep.operators import sampling as S
@@ -137,11 +138,25 @@ def train_logistic_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gradient-descent logistic weights with L2 0.01 and the step count."""
+    """Gradient-descent logistic weights with L2 0.01, after every step."""
     t = prepared(spark, data_dir).table
-    w, steps = MO.train_logistic_gd(t, L.MODEL_FEATURES, L.LABEL, iterations=500, step=1e-4, l2=0.01, tol=1e-3)
-    return spark.createDataFrame([(f, float(x), steps) for f, x in zip(L.MODEL_FEATURES, w)],
-                                 "feature string, weight double, steps int")
+    history = MO.train_logistic_gd(t, L.MODEL_FEATURES, L.LABEL, iterations=500, step=1e-4, l2=0.01, tol=1e-3)
+    return spark.createDataFrame([(step, f, w) for step, weights in enumerate(history, 1) for f, w in zip(L.MODEL_FEATURES, weights, strict=True)],
+                                 "step int, feature string, weight double")
+
+
+def train_logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weights per grade of a softmax model of the grade on the 17 features."""
+    t = prepared(spark, data_dir).table
+    found = MO.train_logistic_multiclass(t, L.MODEL_FEATURES, "grade")
+    return spark.createDataFrame([(grade, f, w) for grade, weights in found.items() for f, w in zip(L.MODEL_FEATURES, weights, strict=True)],
+                                 "grade int, feature string, weight double")
+
+
+def outcome_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each prepared feature alone separates bad from good loans."""
+    t = prepared(spark, data_dir).table
+    return M.class_separation(t, L.prepared_features(t), L.LABEL)
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:

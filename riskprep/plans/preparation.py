@@ -147,6 +147,11 @@ def prepared(spark: SparkSession, data_dir: str) -> L.PreparedLoans:
     return L.prepare_loans(_loans(spark, data_dir))
 
 
+def prepare_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling table: one all-numeric row per valid loan."""
+    return prepared(spark, data_dir).table
+
+
 def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, the 17 model features and the label, in the trainer's order."""
     t = prepared(spark, data_dir).table

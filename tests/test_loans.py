@@ -81,7 +81,7 @@ def test_fixed_weight_scores_match_numpy(spark, sf001, prepared):
 
 def test_training_sets(spark, sf001, prepared):
     n = prepared.table.count()
-    train_name, test_name = TR.build_training_sets(spark, sf001, names=("t_training", "t_testing"))
+    train_name, test_name = TR.write_training_sets(spark, sf001, names=("t_training", "t_testing"))
     test = spark.table(test_name)
     train = spark.table(train_name)
     assert test.count() == math.ceil(0.3 * n)

@@ -30,6 +30,8 @@ CASES = [
     (EV.attach_labels, EV.ATTACH_LABELS_SQL),
     (EV.roc_auc_by_model, EV.ROC_AUC_BY_MODEL_SQL),
     (EV.pr_auc_by_model, EV.PR_AUC_BY_MODEL_SQL),
+    (EV.precision_recall_curve, EV.PRECISION_RECALL_CURVE_SQL),
+    (EV.attach_scores, EV.ATTACH_SCORES_SQL),
     (EV.hard_prediction_areas, EV.HARD_PREDICTION_AREAS_SQL),
     (EV.class_metrics, EV.CLASS_METRICS_SQL),
     (EV.evaluate_scores, EV.EVALUATE_SCORES_SQL),
