@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskprep.llm.hashing import hash_words, signed, text_slices, window_hashes
+from riskprep.llm.samples import sample_texts
 from riskprep.sources.tables import read_table, saved
 
 #: Wording by which each licence family is usually referred to or granted.
@@ -81,7 +82,7 @@ def training_paragraphs(docs: DataFrame) -> DataFrame:
     ordinary paragraphs and sentences that only sound like licences. Ordinary
     text comes from a bounded sample of ``SAMPLE_DOCS`` documents, chosen by hash."""
     spark = docs.sparkSession
-    sample = docs.where("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
+    sample = sample_texts(docs, SAMPLE_DOCS)
     lines = saved(sample.select(F.explode(F.split("text", "\n")).alias("line")).where(
         "length(line) BETWEEN 20 AND 600 AND NOT lower(line) RLIKE 'licen[sc]e|copyright|permission'").distinct(), "licence-lines")
     around = lines.select(F.substring("line", 1, 80).alias("around"), F.pmod(F.xxhash64("line"), F.lit(VARIANTS)).alias("n")).groupBy("n").agg(F.min("around").alias("around"))

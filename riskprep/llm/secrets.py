@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskprep.llm.samples import sample_texts
 from riskprep.llm.spans import apart_from, find_spans, no_spans, span_names
 from riskprep.sources.tables import read_table, saved
 
@@ -46,7 +47,7 @@ def labelled_tokens(docs: DataFrame) -> DataFrame:
     ``docs`` (``SAMPLE_DOCS``, chosen by hash) in lower, upper and title case,
     joined in fours as in paths, names and constants; random strings are drawn
     from the usual key alphabets."""
-    texts = docs.where("text IS NOT NULL").select("text").orderBy(F.xxhash64("text")).limit(SAMPLE_DOCS)
+    texts = sample_texts(docs, SAMPLE_DOCS)
     words = texts.select(F.explode(F.split("text", "[^A-Za-z]+")).alias("w")).where("length(w) BETWEEN 2 AND 20").distinct()
     groups = words.groupBy(F.pmod(F.xxhash64("w"), F.lit(20_000)).alias("g")).agg(F.slice(F.sort_array(F.collect_list(F.lower("w"))), 1, 4).alias("w"))
     ordinary = groups.select(F.explode(F.expr(
