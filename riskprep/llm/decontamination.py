@@ -1,8 +1,9 @@
 """Removal of benchmark text from a training corpus.
 
 Benchmark items are cut into windows of ``size`` words. Each document's words
-are hashed once; every window start looks its hash up in the broadcast set of
-benchmark windows, and a hit is confirmed word by word. Only hits are shuffled."""
+are hashed once; every window start looks its hashes up in the broadcast bitmap
+of benchmark windows, and a hit is confirmed word by word. Only the hashes of
+likely hits are shuffled."""
 
 from __future__ import annotations
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from riskprep.sources.tables import read_table, saved
 
 WINDOW_WORDS = 10
-MAX_BROADCAST_WINDOWS = 2_000_000
+FILTER_BITS = 2**26
 _NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _OTHER = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -40,35 +41,47 @@ def _window_hash(length: int) -> str:
     return "xxhash64(array(" + ", ".join(f"get(h, i + {k})" for k in range(length)) + "))"
 
 
+def _bitmap(windows: DataFrame) -> Column:
+    """``FILTER_BITS`` bits, 64 to a number, with those of all window hashes."""
+    bits = windows.groupBy(F.shiftright(F.col("hash").bitwiseAND(F.lit(FILTER_BITS - 1)), 6).alias("at")).agg(
+        F.expr("bit_or(shiftleft(1L, CAST(hash & 63 AS INT)))").alias("bits"))
+    slots = windows.sparkSession.range(FILTER_BITS // 64).join(bits, F.col("id") == F.col("at"), "left")
+    return slots.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits"))))["bits"]).scalar()
+
+
 def contaminated_spans(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
-    """(doc_id, text_key, starts, items) for each text that holds benchmark
-    windows: the hit words' numbers, counted from 0, and the items' ids.
-    ``text_key`` is ``xxhash64(text)``, which tells rows of one id apart."""
+    """(doc_id, text_key, found) for each text with word runs that have the hash
+    of a benchmark window: where each starts, counted from 0, the window and its
+    items. ``text_key`` is ``xxhash64(text)``, which tells rows of one id apart.
+
+    A bitmap of fixed size drops nearly all other runs before the join, however
+    many windows there are."""
     windows = saved(benchmark_windows(items, size), "benchmark-windows")
-    about = windows.agg(F.count("*").alias("n"), F.collect_set(F.size("window")).alias("lengths")).first()
-    if about["n"] <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), normalized_words(F.col("text")).alias("w"))
-    hashed = words.select("*", F.expr("transform(w, x -> xxhash64(x))").alias("h"))
-    starts = hashed.select("*", F.explode(F.sequence(F.lit(0), F.size("h"))).alias("i"))
-    found = None
-    for length in about["lengths"] or [size]:
-        # BETWEEN, unlike =, keeps the word comparison out of the join's hash keys.
-        hits = (starts.where(f"i + {length} <= size(h)").withColumn("hash", F.expr(_window_hash(length)))
-                .join(windows, "hash").where(f"slice(w, i + 1, {length}) BETWEEN window AND window")
-                .select("doc_id", "text_key", F.expr(f"sequence(i, i + {length} - 1)").alias("hit"), "items"))
-        found = hits if found is None else found.union(hits)
-    return found.groupBy("doc_id", "text_key").agg(
-        F.array_distinct(F.flatten(F.collect_set("hit"))).alias("hit"),
-        F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
-
-
-def _with_spans(docs: DataFrame, items: DataFrame, size: int, **own: Column) -> DataFrame:
-    """Each row of ``docs`` as column ``row`` with its hits, null if it has none."""
+    lengths = windows.agg(F.collect_set(F.size("window")).alias("lengths")).first()["lengths"] or [size]
+    words = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.transform(normalized_words(F.col("text")), lambda x: F.xxhash64(x)).alias("h"))
+    starts = words.select("*", F.explode(F.sequence(F.lit(0), F.size("h"))).alias("i")).select(
+        "*", F.explode(F.array(*map(F.lit, lengths))).alias("length")).where("i + length <= size(h)")
+    hashes = "CASE length " + " ".join(f"WHEN {n} THEN {_window_hash(n)}" for n in lengths) + " END"
+    runs = starts.select("doc_id", "text_key", "i", F.expr(hashes).alias("hash"))
+    bits = F.get(_bitmap(windows), F.expr(f"CAST((hash & {FILTER_BITS - 1}) >> 6 AS INT)"))
+    likely = runs.where(F.call_function("shiftrightunsigned", bits, F.expr("CAST(hash & 63 AS INT)")).bitwiseAND(F.lit(1)) == 1)
+    return likely.join(windows, "hash").groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("i", "window", "items")).alias("found"))
+
+
+def with_hits(docs: DataFrame, items: DataFrame, size: int, **own: Column) -> DataFrame:
+    """Each row of ``docs`` as column ``row`` with the numbers of its hit words
+    and the items they come from, null if it has none. Runs are confirmed word
+    by word here."""
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"),
                        *(c.alias(name) for name, c in own.items()))
     found = contaminated_spans(docs, items, size)
-    return rows.join(found, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key")), "left")
+    rows = rows.join(found, F.col("own_id").eqNullSafe(F.col("doc_id")) & (F.col("own_key") == F.col("text_key")), "left")
+    rows = rows.withColumn("words", F.when(F.col("found").isNotNull(), normalized_words(F.col("row.text"))))
+    equal = "element_at(transform(array(words), w -> filter(found, x -> slice(w, x.i + 1, size(x.window)) = x.window)), 1)"
+    rows = rows.withColumn("found", F.expr(equal)).withColumn("found", F.expr("IF(size(found) > 0, found, NULL)"))
+    return rows.withColumns({
+        "hit": F.expr("array_distinct(flatten(transform(found, x -> sequence(x.i, x.i + size(x.window) - 1))))"),
+        "items": F.array_distinct(F.flatten("found.items"))})
 
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS, max_share: float = 0.5) -> DataFrame:
@@ -78,7 +91,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW_WO
 
     Rows without text, and all rows if the benchmark is empty, stay as they
     are. All columns are kept."""
-    rows = _with_spans(docs, items, size)
+    rows = with_hits(docs, items, size)
     text = F.col("row.text")
     total = F.size(normalized_words(text))
     # A piece is a word with the characters up to the next word.
@@ -96,7 +109,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document occur inside benchmark windows, and
     which benchmark items they come from."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rows = _with_spans(docs, read_table(spark, data_dir, "benchmark"), WINDOW_WORDS, n_words=F.size(normalized_words(F.col("text"))))
+    rows = with_hits(docs, read_table(spark, data_dir, "benchmark"), WINDOW_WORDS, n_words=F.size(normalized_words(F.col("text"))))
     names = F.array_join(F.array_sort(F.transform(F.coalesce("items", F.array().cast("array<bigint>")), lambda x: x.cast("string"))), ",")
     count = lambda name: F.coalesce(F.size(name), F.lit(0)).cast("long")
     return rows.select(
