@@ -7,11 +7,13 @@ each phrase of up to ``MAX_WORDS`` words with its count in the shard; the counts
 are added up over all shards. A phrase can only be frequent if the two phrases
 are that it has without its last and without its first word, so longer phrases
 are counted after the short ones are known. What is known travels as a bitmap of
-fixed size over phrase hashes: it lets all frequent phrases pass, and the few
-others that slip through are counted like them and dropped by their exact count."""
+fixed size over phrase hashes, which lets all frequent phrases pass and few
+others. In the end one shard gives the words of each frequent phrase."""
 
 from __future__ import annotations
 
+import secrets
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -28,12 +30,12 @@ from riskprep.sources.tables import read_table, saved
 MAX_WORDS = 5
 MIN_COUNT = 100
 TOP = 2000
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 500_000
 FILTER_BITS = 2**26
 _BREAK = b"\xff"  # never part of a UTF-8 text
 _BYTES = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * _BREAK)
 _BASE = np.uint64(0xD1342543DE82EF95)
-_SHARDS = pa.schema([("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.list_(pa.string())), ("transform", pa.binary())])
+_SHARDS = pa.schema([("shard", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("words", pa.binary()), ("transform", pa.binary())])
 
 
 def _transform(ids: np.ndarray) -> np.ndarray:
@@ -52,8 +54,8 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def shards() -> Iterator[pa.RecordBatch]:
         for lang, ids in parts.items():
             array = np.concatenate(ids)
-            row = {"lang": lang, "n_words": int(np.count_nonzero(array)), "words": [w.decode() for w in numbers[lang] if w != _BREAK],
-                   "transform": _transform(array).tobytes()}
+            row = {"shard": secrets.randbits(63), "lang": lang, "n_words": int(np.count_nonzero(array)),
+                   "words": zlib.compress(b" ".join(w for w in numbers[lang] if w != _BREAK), 1), "transform": zlib.compress(_transform(array), 1)}
             yield pa.RecordBatch.from_pylist([row], schema=_SHARDS)
 
     for batch in batches:
@@ -75,6 +77,12 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from shards()
 
 
+def _lets_pass(bits: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which values have their bit set."""
+    slot = values % np.uint64(FILTER_BITS)
+    return (bits[slot // np.uint64(64)] >> (slot % np.uint64(64)) & np.uint64(1)).astype(bool)
+
+
 class Phrases(NamedTuple):
     """All phrases of one length in a shard: where each one's interval begins,
     its size, and a hash of language and words."""
@@ -87,12 +95,12 @@ class Phrases(NamedTuple):
 class Shard:
     """Queries on one row of the index."""
 
-    def __init__(self, lang: str, words: list[str], transform: bytes) -> None:
-        before = np.frombuffer(transform, np.int32)
-        self.words = words
+    def __init__(self, lang: str, words: bytes, transform: bytes) -> None:
+        before = np.frombuffer(zlib.decompress(transform), np.int32)
+        self.words = zlib.decompress(words).decode().split(" ")
         self.next = np.argsort(before, kind="stable")  # from a suffix to the one that starts a word later
         self.first = before[self.next]
-        salt, *hashes = hash_words(pa.array([f"{lang.encode().hex()}.", *words])).hashes
+        salt, *hashes = hash_words(pa.array([f"{lang.encode().hex()}.", *self.words])).hashes
         self.hashes = np.array([0, *hashes], np.uint64)
         self.salt = salt
 
@@ -118,8 +126,7 @@ class Shard:
             key = mix(total[begin] ^ self.salt)
             given = fits[begin]
             if size <= known:
-                slot = key % np.uint64(FILTER_BITS)
-                given = given & (passes[slot // np.uint64(64)] >> (slot % np.uint64(64)) & np.uint64(1)).astype(bool)
+                given = given & _lets_pass(passes, key)
                 fits = given[group - 1]
             yield Phrases(begin[given], count[given], key[given])
 
@@ -132,43 +139,51 @@ class Shard:
         return [" ".join(words) for words in zip(*columns, strict=True)]
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Shard]]:
     for batch in batches:
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
-            yield Shard(row["lang"], row["words"], row["transform"])
+            yield row, Shard(row["lang"], row.pop("words"), row.pop("transform"))
 
 
 def _count_hashes(sizes: range, passes: np.ndarray | None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches):
+        for row, shard in _shards(batches):
             for size, found in enumerate(shard.phrases(sizes[-1], passes, sizes[0] - 1), 1):
                 if size in sizes:
-                    yield pa.RecordBatch.from_arrays([pa.array(signed(found.key)), pa.array(found.count)], names=["key", "count"])
+                    yield pa.RecordBatch.from_arrays([pa.array(signed(found.key)), pa.array(found.count), pa.array(np.full(len(found.key), row["shard"]))],
+                                                     names=["key", "count", "shard"])
 
     return run
 
 
-def _count_phrases(passes: np.ndarray):
+def _texts(passes: np.ndarray, owned: np.ndarray):
+    """The words of each phrase from the shard that owns it, and from few others."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i, shard in enumerate(_shards([batch])):
-                for size, found in enumerate(shard.phrases(MAX_WORDS, passes, MAX_WORDS), 1):
-                    lang = pa.array([batch.column("lang")[i].as_py()] * len(found.begin), pa.string())
-                    yield pa.RecordBatch.from_arrays(
-                        [lang, pa.array(np.full(len(found.begin), size, np.int32)), pa.array(shard.text(found.begin, size), pa.string()), pa.array(found.count)],
-                        names=["lang", "size", "phrase", "count"])
+        for row, shard in _shards(batches):
+            for size, found in enumerate(shard.phrases(MAX_WORDS, passes, MAX_WORDS), 1):
+                own = _lets_pass(owned, found.key ^ np.uint64(row["shard"]))
+                text = shard.text(found.begin[own], size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(signed(found.key[own])), pa.array([row["lang"]] * len(text), pa.string()), pa.array(np.full(len(text), size, np.int32)), pa.array(text, pa.string())],
+                    names=["key", "lang", "size", "phrase"])
 
     return run
 
 
-def _frequent(index: DataFrame, sizes: range, passes: np.ndarray | None, least: int) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits with those of all phrases of the given
-    sizes that occur ``least`` times or more."""
-    counts = index.mapInArrow(_count_hashes(sizes, passes), "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
-    slot = F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1))
-    bits = (counts.where(F.col("count") >= least)
-            .groupBy(F.shiftright(slot, 6).alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(key & 63 AS INT)))").alias("bits")).toArrow())
+def _frequent(index: DataFrame, sizes: range, passes: np.ndarray | None, least: int) -> DataFrame:
+    """(key, count, shard) of all phrases of the given sizes that occur ``least``
+    times or more; the shard is one of those that hold the phrase."""
+    counts = index.mapInArrow(_count_hashes(sizes, passes), "key long, count long, shard long")
+    counts = counts.groupBy("key").agg(F.sum("count").alias("count"), F.min("shard").alias("shard"))
+    return saved(counts.where(F.col("count") >= least), "phrase-counts")
+
+
+def _bitmap(values: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits with that of each number in the column ``v`` set."""
+    slot = F.shiftright(F.col("v").bitwiseAND(F.lit(FILTER_BITS - 1)), 6)
+    bits = values.groupBy(slot.alias("at")).agg(F.expr("bit_or(shiftleft(1L, CAST(v & 63 AS INT)))").alias("bits")).toArrow()
     found = np.zeros(FILTER_BITS // 64, np.uint64)
     found[bits["at"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     return found
@@ -177,14 +192,15 @@ def _frequent(index: DataFrame, sizes: range, passes: np.ndarray | None, least:
 def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
     """(lang, size, phrase, count) of the phrases of 1 to ``MAX_WORDS`` words
     that occur ``least`` times or more, and (lang, n) with all words of each
-    language."""
+    language. Phrases are counted by 64-bit hash."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
-    index = saved(texts.mapInArrow(_index, "lang string, n_words long, words array<string>, transform binary"), "phrase-index")
+    index = saved(texts.mapInArrow(_index, "shard long, lang string, n_words long, words binary, transform binary"), "phrase-index")
     short = _frequent(index, range(1, 3), None, least)
-    passes = short | _frequent(index, range(3, MAX_WORDS + 1), short, least)
-    counts = (index.mapInArrow(_count_phrases(passes), "lang string, size int, phrase string, count long")
-              .groupBy("lang", "size", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= least))
-    return saved(counts, "phrases"), index.groupBy("lang").agg(F.sum("n_words").alias("n"))
+    counts = short.union(_frequent(index, range(3, MAX_WORDS + 1), _bitmap(short.selectExpr("key AS v")), least))
+    named = index.mapInArrow(_texts(_bitmap(counts.selectExpr("key AS v")), _bitmap(counts.selectExpr("key ^ shard AS v"))),
+                             "key long, lang string, size int, phrase string")
+    phrases = counts.join(named.dropDuplicates(["key"]), "key").select("lang", "size", "phrase", "count")
+    return saved(phrases, "phrases"), index.groupBy("lang").agg(F.sum("n_words").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = MIN_COUNT, top: int = TOP) -> DataFrame:
