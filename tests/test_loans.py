@@ -136,7 +136,7 @@ def _numpy_elimination(x, y, features, keep):
             b = b - t * d
         w = b[:-1] / sd[remaining]
         w[const[remaining]] = 0.0
-        i = int(np.argmax(np.abs(w) <= np.abs(w).min() * (1 + 1e-4)))  # of tied weights the first
+        i = int(np.argmax(np.abs(w) <= np.abs(w).min() * (1 + 1e-6)))  # of tied weights the first
         dropped.append(remaining[i])
         kept = [j for j in range(len(remaining)) if j != i]
         b = np.r_[b[kept], b[-1]]
