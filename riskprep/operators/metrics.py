@@ -48,7 +48,8 @@ def exclusive_running_sums(df: DataFrame, by, order: str, values, descending: bo
     return sums_before(in_ranges(df, _groups(by), order, descending), _groups(by), order, values, descending).drop("__range")
 
 
-def _score_counts(df: DataFrame, by, label: str, score: str) -> DataFrame:
+def score_counts(df: DataFrame, by, label: str, score: str) -> DataFrame:
+    """Rows with label 1 (``pos``) and other rows (``neg``) per group and distinct score ``__s``."""
     return df.groupBy(*by, F.col(score).alias("__s")).agg(
         F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("long").alias("pos"),
         F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("long").alias("neg"),
@@ -61,7 +62,7 @@ def roc_auc(df: DataFrame, label: str = "label", score: str = "score", by=None)
     the exact curve). Columns: by..., positives, negatives, area_under_roc
     (null when a class is absent)."""
     by = _groups(by)
-    counts = _score_counts(df, by, label, score)
+    counts = score_counts(df, by, label, score)
     run = exclusive_running_sums(counts, by, "__s", ["neg"])
     part = run.groupBy(*by).agg(
         F.sum("pos").alias("positives"),
@@ -78,7 +79,7 @@ def pr_auc(df: DataFrame, label: str = "label", score: str = "score", by=None) -
     taken at each distinct score, descending; the curve starts at
     (0, precision of the first point). Null without positives."""
     by = _groups(by)
-    counts = _score_counts(df, by, label, score)
+    counts = score_counts(df, by, label, score)
     run = exclusive_running_sums(counts, by, "__s", ["pos", "neg"], descending=True)
     tp = F.col("before_pos") + F.col("pos")
     fp = F.col("before_neg") + F.col("neg")
@@ -98,7 +99,7 @@ def precision_recall_curve(df: DataFrame, label: str = "label", score: str = "sc
     trapezoid area of the curve up to there. The curve starts with a row without
     threshold at recall 0 and precision 1. Groups without label 1 are left out."""
     by = _groups(by)
-    counts = in_ranges(_score_counts(df, by, label, score), by, "__s", descending=True)
+    counts = in_ranges(score_counts(df, by, label, score), by, "__s", descending=True)
     totals = counts.groupBy(*by).agg(F.sum("pos").alias("__all")).where("__all > 0")
     run = sums_before(counts, by, "__s", ["pos", "neg"], descending=True)
     run = run.join(totals, by) if by else run.crossJoin(totals)
@@ -123,7 +124,7 @@ def class_separation(df: DataFrame, features, label: str) -> DataFrame:
     features = list(features)
     pairs = ", ".join(f"named_struct('feature', {i}, 'value', CAST({ident(c)} AS DOUBLE))" for i, c in enumerate(features))
     values = df.select(q(label).alias("label"), F.expr(f"inline(array({pairs}))")).where("value IS NOT NULL")
-    counts = in_ranges(_score_counts(values, ["feature"], "label", "value"), ["feature"], "__s")
+    counts = in_ranges(score_counts(values, ["feature"], "label", "value"), ["feature"], "__s")
     good = counts.where("neg > 0").groupBy("feature").agg(F.min("__s").alias("low"), F.max("__s").alias("high"))
     found = sums_before(counts, ["feature"], "__s", ["neg"]).join(good, "feature").groupBy("feature").agg(
         F.sum("pos").cast("double").alias("bad"), F.sum("neg").alias("good"),
@@ -144,7 +145,7 @@ def binned_roc_auc(df: DataFrame, label: str = "label", score: str = "score", by
     work = df.join(rng, by) if by else df.crossJoin(rng)
     width = F.col("__hi") - F.col("__lo")
     b = F.when(width > 0, F.least(F.floor((F.col(score) - F.col("__lo")) / width * bins), F.lit(bins - 1))).otherwise(F.lit(0))
-    counts = _score_counts(work.withColumn("__bin", b.cast("int")), by, label, "__bin")
+    counts = score_counts(work.withColumn("__bin", b.cast("int")), by, label, "__bin")
     w = Window.partitionBy(*by).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
     run = counts.withColumn("before_neg", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     part = run.groupBy(*by).agg(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskprep.functions.cleaning import normalize_nulls
 from riskprep.functions.labels import status_label
+from riskprep.operators import calibration as CA
 from riskprep.operators import metrics as M
 from riskprep.operators.combine import attach_columns
 from riskprep.plans import loans as L
@@ -83,6 +84,18 @@ def attach_scores(spark: SparkSession, data_dir: str, models=("lr_base", "rf_100
                        *(F.col(m)[c].alias(f"{m}_{c}") for m in models for c in ("score", "predicted", "scored_at")))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default probability that each model's scores stand for, as the
+    outcomes of its scored loans show."""
+    return CA.calibrate(labelled_scores(spark, data_dir), "label", "score", by="model")
+
+
+def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether one model ranks loans better than another beyond chance, over
+    the loans that both have scored."""
+    return CA.compare_scores(labelled_scores(spark, data_dir), "loan_id", "label", "score", by="model").withColumnRenamed("rows", "loans")
+
+
 def binned_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area from at most 1000 score bins per model."""
     return M.binned_roc_auc(labelled_scores(spark, data_dir), "label", "score", by="model", bins=1000)
@@ -265,3 +278,17 @@ SELECT coalesce(l.id, a.loan_id, b.loan_id) AS id, l.id IS NOT NULL AS in_loans,
        b.score AS rf_100_score, b.predicted AS rf_100_predicted, b.scored_at AS rf_100_scored_at
 FROM l FULL JOIN (SELECT * FROM s WHERE model = 'lr_base') a ON l.id = a.loan_id
 FULL JOIN (SELECT * FROM s WHERE model = 'rf_100') b ON coalesce(l.id, a.loan_id) = b.loan_id"""
+
+# Each loan ranked by direct comparison with every loan of the other class.
+COMPARE_MODELS_SQL = f"""WITH {L.SCORED_ROWS_CTE_SQL},
+p AS (SELECT a.model AS a, b.model AS b, a.loan_id, a.label, a.score AS sa, b.score AS sb
+      FROM scored a JOIN scored b ON a.loan_id = b.loan_id AND a.model < b.model),
+v AS (SELECT x.a, x.b, x.loan_id, x.label,
+             avg(CASE WHEN x.sa = y.sa THEN 0.5 WHEN (x.sa > y.sa) = (x.label = 1) THEN 1 ELSE 0 END) AS va,
+             avg(CASE WHEN x.sb = y.sb THEN 0.5 WHEN (x.sb > y.sb) = (x.label = 1) THEN 1 ELSE 0 END) AS vb
+      FROM p x LEFT JOIN p y ON x.a = y.a AND x.b = y.b AND x.label <> y.label GROUP BY ALL),
+g AS (SELECT a, b, count(*) AS loans, count(*) FILTER (WHERE label = 1) AS bad,
+             avg(va) FILTER (WHERE label = 1) AS area_a, avg(vb) FILTER (WHERE label = 1) AS area_b,
+             var_samp(vb - va) FILTER (WHERE label = 1) AS of_bad, var_samp(vb - va) FILTER (WHERE label = 0) AS of_good FROM v GROUP BY a, b)
+SELECT a AS model_a, b AS model_b, loans::BIGINT AS loans, bad::BIGINT AS bad, area_a, area_b, area_b - area_a AS difference,
+       sqrt(of_bad / bad + of_good / (loans - bad)) AS standard_error FROM g"""

@@ -7,6 +7,7 @@ import pytest
 from riskprep.plans import evaluation as EV
 from riskprep.plans import preparation as PR
 from riskprep.plans import profiling as PF
+from riskprep.plans import repayment as RE
 from riskprep.streaming import runs as ST
 from tests.compare import duck, rows_equal
 
@@ -32,6 +33,9 @@ CASES = [
     (EV.pr_auc_by_model, EV.PR_AUC_BY_MODEL_SQL),
     (EV.precision_recall_curve, EV.PRECISION_RECALL_CURVE_SQL),
     (EV.attach_scores, EV.ATTACH_SCORES_SQL),
+    (EV.compare_models, EV.COMPARE_MODELS_SQL),
+    (RE.borrower_burden, RE.BORROWER_BURDEN_SQL),
+    (RE.repayment_survival, RE.REPAYMENT_SURVIVAL_SQL),
     (EV.hard_prediction_areas, EV.HARD_PREDICTION_AREAS_SQL),
     (EV.class_metrics, EV.CLASS_METRICS_SQL),
     (EV.evaluate_scores, EV.EVALUATE_SCORES_SQL),
