@@ -7,6 +7,7 @@ holds only coefficients. Gradient descent is one aggregate per step."""
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -51,6 +52,35 @@ def train_logistic_scaled(df: DataFrame, features, label: str, max_iter: int = 1
     return means, sds, model
 
 
+def train_penalized(df: DataFrame, features, label: str, penalties) -> dict[float, tuple[dict[str, float], float]]:
+    """For each penalty s, the raw-scale weights and the intercept that minimize
+    mean log-loss + 0.5 s |w|^2, with w on standardized features (sample sd;
+    constant ones get no weight). The intercept is not penalized."""
+    features, penalties = list(features), list(penalties)
+    means, sds = moments(df, features, 1)
+    scaled = df.select(*(z_score(checked(c), m, s).alias(c) for c, m, s in zip(features, means, sds, strict=True)), q(label).cast("double").alias("__y"))
+    lr = LogisticRegression(featuresCol="__x", labelCol="__y", standardization=False, maxIter=1000, tol=1e-10, family="binomial")
+    found = {}
+    for penalty, model in zip(penalties, lr.fit(assemble_vector(scaled, features, "__x"), [{lr.regParam: s} for s in penalties]), strict=True):
+        weights = {c: float(w) / s if s else 0.0 for c, w, s in zip(features, model.coefficients.toArray(), sds, strict=True)}
+        found[penalty] = weights, float(model.intercept) - sum(w * m for w, m in zip(weights.values(), means, strict=True))
+    return found
+
+
+def cross_validate(df: DataFrame, features, label: str, fold: str, penalties) -> DataFrame:
+    """(penalty, label, probability, loss) of every row under each penalty, from
+    a model that was fitted on the rows of all other folds. ``loss`` is minus the
+    log of the probability of the true label. ``df`` is read several times per
+    fold, so pass a stored table."""
+    parts = []
+    for k in sorted(r[0] for r in df.select(fold).distinct().collect()):
+        models = train_penalized(df.where(q(fold) != k), features, label, penalties)
+        scores = (F.struct(F.lit(float(s)).alias("penalty"), linear_score(df, w, b).alias("z")) for s, (w, b) in models.items())
+        parts.append(df.where(q(fold) == k).select(q(label).alias("label"), F.inline(F.array(*scores))))
+    loss = F.log1p(F.exp(-F.abs("z"))) + F.greatest("z", F.lit(0.0)) - F.col("label") * F.col("z")
+    return reduce(DataFrame.union, parts).select("penalty", "label", sigmoid(F.col("z")).alias("probability"), loss.alias("loss"))
+
+
 def train_logistic_gd(df: DataFrame, features, label: str, iterations: int = 500, step: float = 1e-4,
                       l2: float = 0.01, tol: float = 1e-3):
     """Full-batch gradient descent for logistic regression without intercept:
@@ -270,7 +300,7 @@ class LogisticNewton:
     def fit(self, idx=None, l2: float = 1.0, fit_intercept: bool = True, max_iter: int = 100, tol: float = 1e-6, init=None):
         """Raw-scale (weights, intercept) on the columns ``idx``; ``init`` is
         a standardized-space start (weights then intercept). ``max_iter``
-        counts passes over the data."""
+        counts passes over the data; a fit that needs more is an error."""
         import numpy as np
 
         idx = list(range(self.d)) if idx is None else list(idx)
@@ -285,7 +315,9 @@ class LogisticNewton:
         self.steps = 1
         loss, _, g, h = self._step_sums(idx, beta, fit_intercept)
         current = objective(loss, beta)
-        while self.steps < max_iter:
+        while True:
+            if self.steps >= max_iter:
+                raise RuntimeError(f"the fit has not converged after {max_iter} passes over the data")
             step = np.linalg.solve(h + np.diag(pen) + np.eye(k) * 1e-12, g + pen * beta)
             if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
                 beta = beta - step

@@ -64,6 +64,12 @@ REDUNDANT_FEATURES = (
     "collection_recovery_fee",
 )
 
+# Prepared columns that say how a loan went, unknown when it is issued.
+KNOWN_LATER = (
+    "out_prncp", "out_prncp_inv", "total_pymnt", "total_pymnt_inv", "total_rec_prncp", "total_rec_int", "total_rec_late_fee",
+    "recoveries", "collection_recovery_fee", "last_pymnt_amnt", "pymnt_plan_n", "pymnt_plan_y",
+)
+
 MIN_PRESENT = 0.9
 
 

@@ -14,7 +14,7 @@ from riskprep.operators import sampling as S
 from riskprep.operators import selection as SE
 from riskprep.operators import vectors as V
 from riskprep.plans import loans as L
-from riskprep.sources.tables import read_table
+from riskprep.sources.tables import new_output_dir, read_table, saved
 
 RFE_KEEP = 30
 PCA_COMPONENTS = 30
@@ -90,6 +90,15 @@ def rfe_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return SE.rfe(t, L.prepared_features(t), L.LABEL, n_select=RFE_KEEP)
 
 
+def rfe_ranking_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same elimination on standardized values (0/1 indicators stay as they
+    are), so that a column's unit does not decide its rank."""
+    p = prepared(spark, data_dir)
+    feats, indicators = L.prepared_features(p.table), L.indicator_columns(p.preparation)
+    scaled = V.standardize_columns(p.table, SE.prune_features(feats, indicators), ddof=0, keep=[L.KEY, L.LABEL, *indicators])
+    return SE.rfe(scaled, feats, L.LABEL, n_select=RFE_KEEP)
+
+
 def _survivors(ranks: DataFrame, feats) -> list[str]:
     """Selected features of an elimination, in table order."""
     chosen = {r["feature"] for r in ranks.where("selected").collect()}
@@ -153,6 +162,27 @@ def train_logistic_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "grade int, feature string, weight double")
 
 
+def tune_application_model(spark: SparkSession, data_dir: str, penalties=(0.001, 0.01, 0.1, 1.0), folds: int = 5, model_path: str | None = None) -> DataFrame:
+    """Choose the penalty of a default model for new applications, which sees
+    only what is known when a loan is issued. One row per penalty: log-loss and
+    ROC area over all loans, each judged by a model fitted on the other folds, and
+    whether it was chosen. The chosen model is refitted on all loans and written
+    to ``model_path`` (a new shared folder by default) as a table that
+    ``score_with_weights`` reads."""
+    t = prepared(spark, data_dir).table
+    feats = SE.prune_features(L.prepared_features(t), ("member_id", *L.KNOWN_LATER))
+    t = saved(t.select(F.pmod(L.KEY, F.lit(folds)).alias("__fold"), *feats, L.LABEL), "applications")
+    scored = saved(MO.cross_validate(t, feats, L.LABEL, "__fold", penalties), "application-scores")
+    areas = M.roc_auc(scored, "label", "probability", by="penalty").select("penalty", "area_under_roc")
+    rows = scored.groupBy("penalty").agg(F.avg("loss").alias("log_loss")).join(areas, "penalty").collect()
+    best = min(rows, key=lambda r: (r["log_loss"], r["penalty"]))["penalty"]
+    weights, intercept = MO.train_penalized(t, feats, L.LABEL, [best])[best]
+    MO.weights_frame(spark, weights, weights.values(), intercept).select(F.lit("application").alias("model"), "*").write.parquet(
+        model_path or new_output_dir(spark, "application-model"))
+    return spark.createDataFrame([(r["penalty"], r["log_loss"], r["area_under_roc"], r["penalty"] == best) for r in rows],
+                                 "penalty double, log_loss double, area_under_roc double, chosen boolean")
+
+
 def outcome_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each prepared feature alone separates bad from good loans."""
     t = prepared(spark, data_dir).table

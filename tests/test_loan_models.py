@@ -192,3 +192,41 @@ def test_later_loans_never_change_the_model(spark, sf001, tmp_path):
     area = (np.searchsorted(good, score[bad], "left") + np.searchsorted(good, score[bad], "right")).sum() / 2 / bad.sum() / len(good)
     assert got["area_under_roc"] == pytest.approx(area, rel=0.05)
     assert got["accuracy"] == pytest.approx(((score > 0) == bad).mean(), rel=0.05)
+
+
+def _penalized(x, y, s):
+    """Newton steps on mean log-loss + 0.5 s |w|^2 with a free intercept last."""
+    w = np.zeros(x.shape[1])
+    penalty = np.r_[np.full(len(w) - 1, s), 0]
+    for _ in range(50):
+        p = 1 / (1 + np.exp(-x @ w))
+        w = w - np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x / len(y) + np.diag(penalty), x.T @ (p - y) / len(y) + penalty * w)
+    return w
+
+
+def test_penalty_is_chosen_on_held_out_loans(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    got = MD.tune_application_model(spark, data_dir, model_path=f"{tmp_path}/model").toPandas().set_index("penalty")
+    pdf = L.prepare_loans(read_table(spark, data_dir, "loans")).table.toPandas()
+    features = [c for c in pdf.columns if c not in ("id", "member_id", "loan_status", *L.KNOWN_LATER)]
+    x, y, fold = pdf[features].to_numpy(float), pdf["loan_status"].to_numpy(float), pdf["id"].to_numpy() % 5
+
+    def scaled(rows):
+        sd = x[rows].std(axis=0, ddof=1)
+        return np.hstack([np.where(sd > 1e-12, (x - x[rows].mean(axis=0)) / np.where(sd > 1e-12, sd, 1), 0), np.ones((len(x), 1))])
+
+    for s, row in got.iterrows():
+        z = np.zeros(len(x))
+        for k in range(5):
+            all_rows = scaled(fold != k)
+            z[fold == k] = all_rows[fold == k] @ _penalized(all_rows[fold != k], y[fold != k], s)
+        good, bad = np.sort(z[y == 0]), z[y == 1]
+        assert row["log_loss"] == pytest.approx(np.mean(np.logaddexp(0, z) - y * z), rel=1e-5)
+        assert row["area_under_roc"] == pytest.approx(np.searchsorted(good, bad).sum() / len(bad) / len(good), abs=1e-3)
+    assert got.index[got["chosen"]].tolist() == [got["log_loss"].idxmin()]
+
+    everyone = scaled(slice(None))
+    z = everyone @ _penalized(everyone, y, got["log_loss"].idxmin())
+    table = L.prepare_loans(read_table(spark, data_dir, "loans")).table
+    stored = MO.score_with_weights(table, spark.read.parquet(f"{tmp_path}/model"), "id").toPandas().set_index("id")
+    assert np.allclose(stored.loc[pdf["id"], "probability"], 1 / (1 + np.exp(-z)), atol=1e-4)

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riskprep.operators import models as MO
 from riskprep.plans import loans as L
 from riskprep.plans import modelling as MD
 from riskprep.plans import preparation as PR
@@ -168,3 +169,25 @@ def test_rfe_ranking_matches_numpy_elimination(spark, data_root):
                 assert pairs[(a, kept[j])] == pytest.approx(want, abs=1e-9)
             else:
                 assert pairs[(a, kept[j])] is None
+
+
+def test_scaled_elimination_matches_numpy(spark, data_root):
+    sf = data_root.rstrip("/") + "/sf0.001"
+    prepared = L.prepare_loans(read_table(spark, sf, "loans"))
+    features, flags = L.prepared_features(prepared.table), set(L.indicator_columns(prepared.preparation))
+    pdf = prepared.table.toPandas()
+    x = pdf[features].to_numpy(float)
+    sd = x.std(axis=0)
+    flag = np.array([f in flags for f in features])
+    x = np.where(flag, x, (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1))
+    expected = _numpy_elimination(x, pdf[L.LABEL].to_numpy(float), features, MD.RFE_KEEP)
+    got = {r.feature: (r["rank"], r.selected) for r in MD.rfe_ranking_scaled(spark, sf).collect()}
+    assert got == {f: (rank, rank == 1) for f, rank in expected.items()}
+
+
+def test_unconverged_fit_is_an_error(spark):
+    rows = spark.range(40).selectExpr("CAST(id AS DOUBLE) AS x", "CAST(id % 7 > 2 AS INT) AS y")
+    solver = MO.LogisticNewton(rows, ["x"], "y")
+    with pytest.raises(RuntimeError, match="not converged after 2 passes"):
+        solver.fit(max_iter=2)
+    solver.close()
