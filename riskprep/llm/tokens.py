@@ -26,7 +26,8 @@ from riskprep.sources.tables import read_table
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
-_KNOWN_WORDS = 300_000
+#: Encoded words are kept up to this many characters per task; a "word" of a text without spaces may be a whole line.
+_KNOWN_CHARACTERS = 4_000_000
 
 
 class Vocabulary:
@@ -41,6 +42,11 @@ class Vocabulary:
         self.ids = {name: i for i, name in enumerate(names) if i not in special}
         self.scores = {name: pieces.get_score(i) for name, i in self.ids.items()}
         self.longest = max(map(len, self.ids))
+        if not all(score.is_integer() for score in self.scores.values()):  # ranks of merges, not log-likelihoods
+            raise ValueError("the model does not merge pairs by rank")
+        probe = " \ufb01  \uff21 "
+        if pieces.decode(pieces.encode(probe)) != probe:
+            raise ValueError("the model rewrites texts before it encodes them")
         if any(re.search(f"[^{MARK}]{MARK}|.\n|\n.", name, re.DOTALL) for name in self.ids):
             raise ValueError("the vocabulary has pieces that span several words")
         self.written = [b"" if i in special else name.replace(MARK, " ").encode() for i, name in enumerate(names)]
@@ -49,6 +55,7 @@ class Vocabulary:
         self.merge_alone = lru_cache(200_000)(self._merge_alone)
         self.stays_apart = lru_cache(1_000_000)(self._stays_apart)
         self.known: dict[str, tuple[int, ...]] = {}
+        self.characters = 0
 
     def _merge_alone(self, piece: str) -> tuple[list[float], list[str], list[str]] | None:
         """How the characters of a piece merge, best score first: the scores,
@@ -106,12 +113,14 @@ class Vocabulary:
                 found += [known] if known is not None else [self.byte_ids[b] for b in reversed(piece.encode())]
                 end -= last[end]
             self.known[word] = tuple(reversed(found))
+            self.characters += len(word)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text."""
         split = [_WORD.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.known) > _KNOWN_WORDS:
+        if self.characters > _KNOWN_CHARACTERS:
             self.known.clear()
+            self.characters = 0
         self.learn(set(chain.from_iterable(split)).difference(self.known))
         return [np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32) for words in split]
 
