@@ -59,7 +59,7 @@ def train_penalized(df: DataFrame, features, label: str, penalties) -> dict[floa
     features, penalties = list(features), list(penalties)
     means, sds = moments(df, features, 1)
     scaled = df.select(*(z_score(checked(c), m, s).alias(c) for c, m, s in zip(features, means, sds, strict=True)), q(label).cast("double").alias("__y"))
-    lr = LogisticRegression(featuresCol="__x", labelCol="__y", standardization=False, maxIter=1000, tol=1e-10, family="binomial")
+    lr = LogisticRegression(featuresCol="__x", labelCol="__y", standardization=False, maxIter=1000, tol=1e-8, family="binomial")
     found = {}
     for penalty, model in zip(penalties, lr.fit(assemble_vector(scaled, features, "__x"), [{lr.regParam: s} for s in penalties]), strict=True):
         weights = {c: float(w) / s if s else 0.0 for c, w, s in zip(features, model.coefficients.toArray(), sds, strict=True)}
