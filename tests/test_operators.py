@@ -160,7 +160,7 @@ def test_exact_areas_match_brute_force(spark):
     binned = M.binned_roc_auc(df, "label", "score", by="model").collect()[0]
     assert binned.area_under_roc == pytest.approx(roc.area_under_roc, rel=0.01)
     # Counts before each score are the same by a direct sum.
-    few = M.exclusive_running_sums(M._score_counts(df, ["model"], "label", "score"), ["model"], "__s", ["neg"])
+    few = M.exclusive_running_sums(M.score_counts(df, ["model"], "label", "score"), ["model"], "__s", ["neg"])
     u = few.select(F.sum(F.col("pos") * (F.col("before_neg") + F.col("neg") * 0.5))).collect()[0][0]
     assert u / (y.sum() * (n - y.sum())) == pytest.approx(roc.area_under_roc, abs=1e-12)
 
@@ -295,6 +295,37 @@ def test_newton_fit_converges_on_nearly_separable_classes(spark):
     assert abs((p - y).sum()) < 1e-6
 
 
+def test_elimination_needs_few_passes(spark, monkeypatch):
+    """Nearly separable classes, whose optimum lies many full Newton steps away,
+    and features that barely matter, whose removal hardly moves it."""
+    from riskprep.operators.models import LogisticNewton
+
+    passes, fit = [], LogisticNewton.fit
+
+    def counted(self, *args, **kwargs):
+        found = fit(self, *args, **kwargs)
+        passes.append(self.steps)
+        return found
+
+    monkeypatch.setattr(LogisticNewton, "fit", counted)
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(2000, 8)) * [5000, 1, 1, 1, 1, 1, 1, 1]
+    rows = [(*map(float, r), int(r[0] > 0)) for r in x]
+    names = [f"f{i}" for i in range(8)]
+    ranks = {r.feature: r["rank"] for r in SE.rfe(spark.createDataFrame(rows, [*names, "y"]), names, "y", n_select=1, l2=1e-3).collect()}
+    assert sorted(ranks.values()) == list(range(1, 9))
+    assert len(passes) == 7 and sum(passes) <= 40
+
+
+def test_packed_rows_keep_every_value(spark):
+    from riskprep.operators.models import packed_rows, sum_over_rows
+
+    rows = [(0.0, 127.0, 0.1, 1), (1.0, -128.0, 1e18, 0), (1.0, 300.0, -2.5, 1)]
+    packed = packed_rows(spark.createDataFrame(rows, "a double, b double, c double, y int").coalesce(1), ["a", "b", "c"], "y")
+    sums = sum_over_rows(packed, lambda x: np.array([np.dot(v.astype(float), v) for v in x]), 4)
+    assert sums.tolist() == [sum(float(r[i]) ** 2 for r in rows) for i in range(4)]
+
+
 def test_forest_importance_finds_the_label_copy(spark):
     rng = np.random.default_rng(4)
     n = 600
