@@ -34,6 +34,15 @@ def test_dropped_columns_are_not_read_and_nothing_is_cached(table, capsys):
     assert not [c for c in ("desc", "url", "emp_title", "mths_since_last_record") if f"{c}:" in plan]
 
 
+def test_stored_loans_are_not_prepared_again(spark, sf001, frame, capsys):
+    stored = MD.stored(spark, sf001).table
+    stored.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Aggregate" not in plan and "Exchange" not in plan
+    again = stored.toPandas()
+    assert again.sort_values("id", ignore_index=True).equals(frame.sort_values("id", ignore_index=True))
+
+
 def test_gradient_descent_returns_each_step(spark, sf001, frame):
     rows = MD.train_logistic_gd(spark, sf001).toPandas()
     steps = rows.pivot(index="step", columns="feature", values="weight")[list(L.MODEL_FEATURES)].to_numpy()
