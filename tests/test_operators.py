@@ -295,6 +295,22 @@ def test_newton_fit_converges_on_nearly_separable_classes(spark):
     assert abs((p - y).sum()) < 1e-6
 
 
+def test_newton_fit_recovers_from_a_far_start(spark):
+    """The first full steps overshoot, so shorter ones are needed."""
+    from riskprep.operators.models import LogisticNewton
+
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=400)
+    y = (x + rng.normal(size=400) > 0).astype(int)
+    solver = LogisticNewton(spark.createDataFrame([(float(a), int(b)) for a, b in zip(x, y)], "x double, y int"), ["x"], "y")
+    try:
+        near = solver.fit(tol=1e-10)
+        far = solver.fit(tol=1e-10, init=[30.0, 0.0])
+    finally:
+        solver.close()
+    assert [far[0][0], far[1]] == pytest.approx([near[0][0], near[1]], abs=1e-8)
+
+
 def test_elimination_needs_few_passes(spark, monkeypatch):
     """Nearly separable classes, whose optimum lies many full Newton steps away,
     and features that barely matter, whose removal hardly moves it."""
