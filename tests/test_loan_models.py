@@ -213,6 +213,23 @@ def _penalized(x, y, s):
     return w
 
 
+def test_penalized_fits_take_few_passes(spark):
+    """Strongly correlated features of different sizes."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(500, 1)) + rng.normal(size=(500, 12)) * np.logspace(-3, 0, 12)
+    y = (x[:, 0] + rng.normal(size=500) > 0).astype(int)
+    names = [f"f{i}" for i in range(12)]
+    df = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x * np.logspace(0, 6, 12), y, strict=True)], [*names, "y"])
+    spark.sparkContext.setJobGroup("penalized fits", "")
+    found = MO.train_penalized(df, names, "y", [0.001, 1.0])
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("penalized fits"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs <= 20
+    z = np.hstack([(x - x.mean(axis=0)) / x.std(axis=0, ddof=1), np.ones((500, 1))])
+    for s, (weights, _) in found.items():
+        assert np.allclose(np.array(list(weights.values())) * x.std(axis=0, ddof=1) * np.logspace(0, 6, 12), _penalized(z, y, s)[:-1], atol=1e-6)
+
+
 def test_penalty_is_chosen_on_held_out_loans(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     got = MD.tune_application_model(spark, data_dir, model_path=f"{tmp_path}/model").toPandas().set_index("penalty")
