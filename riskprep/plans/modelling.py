@@ -14,7 +14,7 @@ from riskprep.operators import sampling as S
 from riskprep.operators import selection as SE
 from riskprep.operators import vectors as V
 from riskprep.plans import loans as L
-from riskprep.sources.tables import new_output_dir, read_table, saved
+from riskprep.sources.tables import new_output_dir, read_table, saved, short_methods
 
 RFE_KEEP = 30
 PCA_COMPONENTS = 30
@@ -25,10 +25,7 @@ def prepared(spark: SparkSession, data_dir: str) -> L.PreparedLoans:
 
 
 def stored(spark: SparkSession, data_dir: str) -> L.PreparedLoans:
-    """The prepared loans written to a fresh shared folder, for jobs that read
-    them many times."""
-    p = prepared(spark, data_dir)
-    return L.PreparedLoans(saved(p.table, "prepared-loans"), p.preparation)
+    return L.stored_loans(read_table(spark, data_dir, "loans"))
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,7 +175,8 @@ def tune_application_model(spark: SparkSession, data_dir: str, penalties=(0.001,
     ``score_with_weights`` reads."""
     t = prepared(spark, data_dir).table
     feats = SE.prune_features(L.prepared_features(t), ("member_id", *L.KNOWN_LATER))
-    t = saved(t.select(F.pmod(L.KEY, F.lit(folds)).alias("__fold"), *feats, L.LABEL), "applications")
+    with short_methods(spark):
+        t = saved(t.select(F.pmod(L.KEY, F.lit(folds)).alias("__fold"), *feats, L.LABEL), "applications")
     scored = saved(MO.cross_validate(t, feats, L.LABEL, "__fold", penalties), "application-scores")
     areas = M.roc_auc(scored, "label", "probability", by="penalty").select("penalty", "area_under_roc")
     rows = scored.groupBy("penalty").agg(F.avg("loss").alias("log_loss")).join(areas, "penalty").collect()
