@@ -43,6 +43,19 @@ def test_stored_loans_are_not_prepared_again(spark, sf001, frame, capsys):
     assert again.sort_values("id", ignore_index=True).equals(frame.sort_values("id", ignore_index=True))
 
 
+def test_only_repeated_loans_are_compared(spark, data_root, capsys):
+    raw = read_table(spark, data_root.rstrip("/") + "/sf0.001", "loans")
+    twice = raw.union(raw.where("id % 3 = 0"))
+    L.loans_once(twice).explain()
+    assert "Exchange" not in capsys.readouterr().out
+    # Rows of one key that are no copies of each other are different loans.
+    differing = twice.union(raw.where("id % 5 = 0").withColumn("total_pymnt", F.col("total_pymnt") + 1))
+    assert L.loans_once(differing) is None
+    for loans in (twice, differing):
+        want, got = (t.toPandas().sort_values(["id", "total_pymnt"], ignore_index=True) for t in (L.prepare_loans(loans).table, L.compact_loans(loans).table))
+        assert got.equals(want)
+
+
 def test_gradient_descent_returns_each_step(spark, sf001, frame):
     rows = MD.train_logistic_gd(spark, sf001).toPandas()
     steps = rows.pivot(index="step", columns="feature", values="weight")[list(L.MODEL_FEATURES)].to_numpy()
